@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelens.functions.recode import provider_name, shared_ride_label
 from farelens.operators.profiling import describe_table
 from farelens.operators.sampling import sample_fraction
-from farelens.session import output_path
+from farelens.session import job_path
 from farelens.sources.tables import read_table
 
 FOR_HIRE_TABLE = "fhv_trips"
@@ -58,7 +58,7 @@ def for_hire_mix_sampled(spark: SparkSession, root: str, output: str | None = No
     """
     rides = read_table(spark, root, FOR_HIRE_TABLE)
     sample = sample_fraction(rides, fraction, seed).checkpoint(eager=True)
-    path = output or output_path(spark, "for_hire_mix_sampled")
+    path = output or job_path(spark, "for_hire_mix_sampled", root)
     profile = (describe_table(rides).withColumn("input", F.lit("full"))
                .unionByName(describe_table(sample).withColumn("input", F.lit("sample"))))
     profile.write.mode("overwrite").parquet(f"{path}/describe")
@@ -74,6 +74,6 @@ def provider_shared_crosstab(spark: SparkSession, root: str) -> DataFrame:
 
 def label_for_hire_trips(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Every ride with provider and ride label, written as a parquet table."""
-    path = output or output_path(spark, "label_for_hire_trips")
+    path = output or job_path(spark, "label_for_hire_trips", root)
     labelled_rides(read_table(spark, root, FOR_HIRE_TABLE)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

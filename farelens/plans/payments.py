@@ -15,7 +15,7 @@ from farelens.operators.metrics import exact_auc
 from farelens.plans.exports import export_predictions
 from farelens.plans.study_models import predicted_type
 from farelens.plans.vintages import green_payment_class_rows
-from farelens.session import output_path
+from farelens.session import job_path
 from farelens.sources.tables import read_table
 
 FEATURES = ["trip_distance", "passenger_count"]
@@ -65,7 +65,7 @@ def green_payment_scores(spark: SparkSession, root: str) -> DataFrame:
 def green_payment_predictions(spark: SparkSession, root: str, output: str | None = None,
                               single_file: bool = False) -> DataFrame:
     """Fit, predict every green scoring row's type, export one stacked headed CSV."""
-    path = output or output_path(spark, "green_payment_predictions")
+    path = output or job_path(spark, "green_payment_predictions", root)
     models = fit_payment_models(spark, root)
     models.coefficients(spark, {"vintage": "int"}).write.mode("overwrite").parquet(f"{path}/coefficients")
     scoring = read_table(spark, root, SCORING_TABLE)

@@ -21,7 +21,7 @@ from farelens.plans.study_models import (LINEAR_SPECS, PAYMENT_FORMULA, fit_paym
                                          fit_study_models, fit_trimmed_linear, linear_errors,
                                          logistic_counts, payment_auc, payment_class_metrics,
                                          payment_scores, predicted_type)
-from farelens.session import output_path
+from farelens.session import job_path
 from farelens.sources.layouts import FLEET_TABLES, STUDY_COLUMNS
 from farelens.sources.tables import read_table
 
@@ -184,7 +184,7 @@ def trip_study_report(spark: SparkSession, root: str, output: str | None = None)
     fleet, all on every complete trip, written as one parquet table."""
     df = fleet_trips(spark, root, complete=True)
     report = study_report(spark, df, df)
-    path = output or output_path(spark, "trip_study_report")
+    path = output or job_path(spark, "trip_study_report", root)
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

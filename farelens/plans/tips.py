@@ -16,7 +16,7 @@ from farelens.functions.predicates import all_present
 from farelens.operators.linear import LinearModels, fit_linear
 from farelens.plans.exports import export_predictions
 from farelens.plans.vintages import yellow_card_trips
-from farelens.session import output_path
+from farelens.session import job_path
 from farelens.sources.tables import read_table
 
 FEATURES = ["trip_distance", "passenger_count"]
@@ -61,7 +61,7 @@ def yellow_tip_predictions(spark: SparkSession, root: str, output: str | None =
     Coefficients go to ``<output>/coefficients``, predictions to
     ``<output>/predictions``; a rerun replaces both.
     """
-    path = output or output_path(spark, "yellow_tip_predictions")
+    path = output or job_path(spark, "yellow_tip_predictions", root)
     models = fit_tip_models(spark, root)
     models.coefficients(spark, {"vintage": "int"}).write.mode("overwrite").parquet(f"{path}/coefficients")
     scoring = read_table(spark, root, SCORING_TABLE)

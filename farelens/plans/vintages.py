@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.predicates import payment_classes, valid_value
 from farelens.operators.profiling import level_counts
-from farelens.session import output_path
+from farelens.session import job_path
 from farelens.sources.layouts import (GREEN_2015, GREEN_CURRENT, GREEN_LAYOUTS, TRIP_LAYOUTS,
                                       YELLOW_2009, YELLOW_2011, YELLOW_CURRENT, YELLOW_LAYOUTS,
                                       harmonize, month_start_column, read_layout)
@@ -37,13 +37,13 @@ def green_rows(spark: SparkSession, root: str, columns: list[str] | None = None)
 
 def harmonize_yellow_vintages(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The four yellow vintages as one table partitioned by vintage."""
-    path = output or output_path(spark, "harmonize_yellow_vintages")
+    path = output or job_path(spark, "harmonize_yellow_vintages", root)
     return _write_by_vintage(spark, yellow_rows(spark, root), path)
 
 
 def harmonize_green_vintages(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The 2015 and later green layouts as one table partitioned by vintage."""
-    path = output or output_path(spark, "harmonize_green_vintages")
+    path = output or job_path(spark, "harmonize_green_vintages", root)
     return _write_by_vintage(spark, green_rows(spark, root), path)
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from farelens import __version__
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -61,7 +65,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A stable path under the shared folder, e.g. for a job's export."""
-    return "/".join([shared_dir(spark), "farelens", *parts])
+    return "/".join([shared_dir(spark), f"farelens-{__version__}", *parts])
+
+
+def root_key(root: str) -> str:
+    """A short, readable folder name that differs between data roots."""
+    name = re.sub(r"[^A-Za-z0-9._-]", "_", root.rstrip("/").rsplit("/", 1)[-1]) or "root"
+    return f"{name}-{hashlib.md5(root.rstrip('/').encode()).hexdigest()[:10]}"
+
+
+def job_path(spark: SparkSession, job: str, root: str) -> str:
+    """Default output folder of a job run over ``root``: stable across reruns
+    on the same root, so reruns replace exports and resume streams."""
+    return output_path(spark, job, root_key(root))
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
