@@ -27,13 +27,17 @@ def prefix_sums(values: DataFrame, group_cols: list[str], order_col: str, weight
 
     ``values`` must hold each (group, value) once and no NaN values.
     """
-    probs = [i / buckets for i in range(1, buckets)]
     keyed = values.withColumn("_gk", _key_struct(group_cols))
-    bounds = (keyed.groupBy("_gk")
-              .agg(F.percentile_approx(F.col(order_col), probs, 10000).alias("_bounds")))
-    placed = (keyed.join(bounds, "_gk")
-              .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
-              .drop("_bounds"))
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = (keyed.groupBy("_gk")
+                  .agg(F.percentile_approx(F.col(order_col), probs, 10000).alias("_bounds")))
+        below = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
+        placed = (keyed.join(bounds, "_gk")
+                  .withColumn("_bucket", F.coalesce(below, F.lit(0)))
+                  .drop("_bounds"))
+    else:
+        placed = keyed.withColumn("_bucket", F.lit(0))
     totals = placed.groupBy("_gk", "_bucket").agg(*[F.sum(w).alias(f"_{w}_tot") for w in weight_cols])
     before = Window.partitionBy("_gk").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
