@@ -34,6 +34,7 @@ class LogisticFit:
     n_positive: int
     estimate: list | None
     iterations: int = 0
+    steps: list = field(default_factory=list)
 
     @property
     def n(self) -> int:
@@ -100,21 +101,41 @@ def fold_rows(df: DataFrame, group_cols: list[str], features: list[str], label:
             .agg(F.count(F.lit(1)).alias(WEIGHT)))
 
 
-def _step_aggregates(models: LogisticModels, features: list[str], label: str) -> list[Column]:
-    eta = models.linear_predictor()
+def _step_aggregates(features: list[str], label: str) -> list[Column]:
+    """Class counts, log-likelihood, gradient and Hessian sums at the
+    coefficients held in each row's ``_coef`` array."""
+    eta = F.col("_coef")[0]
+    for i, f in enumerate(features, start=1):
+        eta = eta + F.col("_coef")[i] * F.col(f)
     p = sigmoid(eta)
     w = F.col(WEIGHT).cast("double")
     y = F.col(label).cast("double")
     xs = [F.lit(1.0), *[F.col(f) for f in features]]
-    aggs = [F.sum(w * (y * eta - _softplus(eta))).alias("ll")]
+    aggs = [F.sum(F.when(y == 0, F.col(WEIGHT)).otherwise(0)).alias("neg"),
+            F.sum(F.when(y == 1, F.col(WEIGHT)).otherwise(0)).alias("pos"),
+            F.sum(w * (y * eta - _softplus(eta))).alias("ll")]
     aggs += [F.sum(w * (y - p) * x).alias(f"g{i}") for i, x in enumerate(xs)]
     for i, j in combinations_with_replacement(range(len(xs)), 2):
         aggs.append(F.sum(w * p * (F.lit(1.0) - p) * xs[i] * xs[j]).alias(f"h{i}_{j}"))
     return aggs
 
 
+def _coefficient_lookup(state: dict[tuple, dict], group_cols: list[str]) -> Column:
+    """Each row's current coefficients, from a map of group key to array.
+
+    The map is a constant that the optimizer folds into one literal; Spark
+    passes such literals to generated code by reference, so the compiled
+    code of a Newton step is reused by the next one.
+    """
+    entries = []
+    for key, st in state.items():
+        key_col = F.struct(*[F.lit(v).cast(t).alias(c) for v, (c, t) in zip(key, group_cols)])
+        entries += [key_col, F.array(*[F.lit(float(b)) for b in st["beta"]])]
+    return F.element_at(F.create_map(*entries), F.col("_gk"))
+
+
 def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: list[str],
-                 max_iter: int = 100, tol: float = 1e-10) -> LogisticModels:
+                 max_iter: int = 100, tol: float = 1e-7) -> LogisticModels:
     """Maximum-likelihood logistic fits of a 0/1 ``label`` per group.
 
     Rows with a null label or a null or NaN feature are left out. A group's
@@ -124,30 +145,36 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
     """
     group_cols = list(group_cols)
     k = len(features) + 1
-    folded = fold_rows(df, group_cols, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = fold_rows(df, group_cols, features, label)
+    typed = list(zip(group_cols, [t for _, t in folded.select(*group_cols).dtypes]))
+    group_key = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("_"))
+    folded = folded.withColumn("_gk", group_key).persist(StorageLevel.MEMORY_AND_DISK)
+    if not group_cols:
+        typed = [("_", "int")]
     models = LogisticModels(group_cols, label, list(features))
+    aggs = _step_aggregates(features, label)
+    state: dict[tuple, dict] = {}
     try:
-        counts = (folded.groupBy(*group_cols)
-                  .agg(F.sum(F.when(F.col(label) == 0, F.col(WEIGHT)).otherwise(0)).alias("neg"),
-                       F.sum(F.when(F.col(label) == 1, F.col(WEIGHT)).otherwise(0)).alias("pos"))
-                  .collect())
-        state = {}
-        for row in counts:
-            key = key_of(row, group_cols)
-            fit = LogisticFit(int(row["neg"]), int(row["pos"]), None)
-            models.fits[key] = fit
-            if fit.n_negative > 0 and fit.n_positive > 0:
-                state[key] = {"beta": np.zeros(k), "best": None, "best_ll": -np.inf}
         for it in range(1, max_iter + 1):
-            if not state:
+            if it == 1:
+                coef = F.array(*[F.lit(0.0) for _ in range(k)])
+            elif not state:
                 break
-            for key, st in state.items():
-                models.fits[key].estimate = list(st["beta"])
-            active = folded.filter(per_group(group_cols, {key: F.lit(True) for key in state}))
-            rows = active.groupBy(*group_cols).agg(*_step_aggregates(models, features, label)).collect()
+            else:
+                keyed = {(key if group_cols else (0,)): st for key, st in state.items()}
+                coef = _coefficient_lookup(keyed, typed)
+            rows = folded.withColumn("_coef", coef).groupBy(*group_cols).agg(*aggs).collect()
             done = []
             for row in rows:
                 key = key_of(row, group_cols)
+                if it == 1:
+                    fit = LogisticFit(int(row["neg"]), int(row["pos"]), None)
+                    models.fits[key] = fit
+                    if fit.n_negative == 0 or fit.n_positive == 0:
+                        continue
+                    state[key] = {"beta": np.zeros(k), "best": None, "best_ll": -np.inf}
+                if key not in state:
+                    continue
                 st = state[key]
                 ll = row["ll"]
                 if ll is None or not np.isfinite(ll):
@@ -172,12 +199,16 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
                     done.append((key, None, it))
                     continue
                 st["beta"] = st["beta"] + delta
+                st.setdefault("steps", []).append(float(np.max(np.abs(delta))))
+                # Newton converges quadratically: once a step is this small, the
+                # error left after taking it is of the order of its square.
                 if np.max(np.abs(delta)) < tol * (1 + np.max(np.abs(st["beta"]))):
                     done.append((key, st["beta"], it))
             for key, beta, it_done in done:
                 fit = models.fits[key]
                 fit.estimate = None if beta is None else [float(b) for b in beta]
                 fit.iterations = it_done
+                fit.steps = state[key].get("steps", [])
                 state.pop(key)
         for key in state:  # no convergence: the maximum does not exist
             models.fits[key].estimate = None
