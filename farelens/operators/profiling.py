@@ -11,14 +11,36 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.predicates import valid_value
 from farelens.operators.ranking import exact_quantiles
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _long(wide: DataFrame, group_cols: list[str], structs: list) -> DataFrame:
-    return wide.select(*group_cols, F.inline(F.array(*structs)))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _valid_sql(types: dict[str, str], name: str) -> str:
+    """SQL for the value as a double when neither null nor NaN, else null."""
+    dtype = types[name]
+    col = f"CAST({_q(name)} AS DOUBLE)"
+    if dtype in ("double", "float"):
+        return f"CASE WHEN NOT isnan({_q(name)}) THEN {col} END"
+    return col
+
+
+def _long(wide: DataFrame, group_cols: list[str], structs: list[str]) -> DataFrame:
+    """One row per struct: reshape a one-row-per-group aggregate to long form.
+
+    Expressions are given as SQL text so that wide tables cost one call per
+    expression on the driver rather than one per operator.
+    """
+    return wide.select(*[F.col(c) for c in group_cols],
+                       F.expr(f"inline(array({', '.join(structs)}))"))
 
 
 def describe_columns(df: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
@@ -27,24 +49,22 @@ def describe_columns(df: DataFrame, group_cols: list[str], columns: list[str]) -
     Values that are null or NaN are left out; stddev is null below two
     values and every statistic is null when there are none.
     """
-    aggs = []
+    types = dict(df.dtypes)
+    aggs, structs = [], []
     for i, c in enumerate(columns):
-        v = valid_value(c).cast("double")
-        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"),
-                 F.stddev_samp(v).alias(f"_sd{i}"), F.min(v).alias(f"_min{i}"),
-                 F.max(v).alias(f"_max{i}")]
-    wide = df.groupBy(*group_cols).agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),
-                        F.col(f"_mean{i}").alias("mean"), F.col(f"_sd{i}").alias("stddev"),
-                        F.col(f"_min{i}").alias("min"), F.col(f"_max{i}").alias("max"))
-               for i, c in enumerate(columns)]
+        v = _valid_sql(types, c)
+        aggs += [f"count({v}) AS _n{i}", f"avg({v}) AS _mean{i}", f"stddev_samp({v}) AS _sd{i}",
+                 f"min({v}) AS _min{i}", f"max({v}) AS _max{i}"]
+        structs.append(f"struct({_lit(c)} AS column_name, _n{i} AS n, _mean{i} AS mean, _sd{i} AS stddev, "
+                       f"_min{i} AS min, _max{i} AS max)")
+    wide = df.groupBy(*group_cols).agg(*[F.expr(a) for a in aggs])
     return _long(wide, group_cols, structs)
 
 
 def long_values(df: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
     """One row per (group, column_name, value) for values neither null nor NaN."""
-    structs = [F.struct(F.lit(c).alias("column_name"), valid_value(c).cast("double").alias("value"))
-               for c in columns]
+    types = dict(df.dtypes)
+    structs = [f"struct({_lit(c)} AS column_name, {_valid_sql(types, c)} AS value)" for c in columns]
     return _long(df, group_cols, structs).filter(F.col("value").isNotNull())
 
 
@@ -54,16 +74,15 @@ def numeric_summary(df: DataFrame, group_cols: list[str], columns: list[str]) ->
     Quartiles interpolate linearly at position 1 + (n - 1)p of the sorted
     values, computed by distributed ranking rather than one task per group.
     """
-    aggs = []
+    types = dict(df.dtypes)
+    aggs, structs = [], []
     for i, c in enumerate(columns):
-        v = valid_value(c).cast("double")
-        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"), F.min(v).alias(f"_min{i}"),
-                 F.max(v).alias(f"_max{i}"), F.count_if(v.isNull()).alias(f"_miss{i}")]
-    wide = df.groupBy(*group_cols).agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),
-                        F.col(f"_min{i}").alias("min"), F.col(f"_mean{i}").alias("mean"),
-                        F.col(f"_max{i}").alias("max"), F.col(f"_miss{i}").alias("missing"))
-               for i, c in enumerate(columns)]
+        v = _valid_sql(types, c)
+        aggs += [f"count({v}) AS _n{i}", f"avg({v}) AS _mean{i}", f"min({v}) AS _min{i}",
+                 f"max({v}) AS _max{i}", f"count_if(({v}) IS NULL) AS _miss{i}"]
+        structs.append(f"struct({_lit(c)} AS column_name, _n{i} AS n, _min{i} AS min, _mean{i} AS mean, "
+                       f"_max{i} AS max, _miss{i} AS missing)")
+    wide = df.groupBy(*group_cols).agg(*[F.expr(a) for a in aggs])
     base = _long(wide, group_cols, structs)
     keys = [*group_cols, "column_name"]
     quart = exact_quantiles(long_values(df, group_cols, columns), keys, "value", QUARTILES).drop("n")
@@ -74,16 +93,15 @@ def approx_quartiles(df: DataFrame, group_cols: list[str], columns: list[str],
                      accuracy: int = 10000) -> DataFrame:
     """Exact n and approximate quartiles per group and column, from a
     mergeable sketch; rank error is about n / ``accuracy``."""
-    aggs = []
+    types = dict(df.dtypes)
+    probs = ", ".join(str(p) for p in QUARTILES.values())
+    aggs, structs = [], []
     for i, c in enumerate(columns):
-        v = valid_value(c).cast("double")
-        aggs += [F.count(v).alias(f"_n{i}"),
-                 F.percentile_approx(v, list(QUARTILES.values()), accuracy).alias(f"_q{i}")]
-    wide = df.groupBy(*group_cols).agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("n"),
-                        F.col(f"_q{i}")[0].alias("q1"), F.col(f"_q{i}")[1].alias("median"),
-                        F.col(f"_q{i}")[2].alias("q3"))
-               for i, c in enumerate(columns)]
+        v = _valid_sql(types, c)
+        aggs += [f"count({v}) AS _n{i}", f"percentile_approx({v}, array({probs}), {accuracy}) AS _q{i}"]
+        structs.append(f"struct({_lit(c)} AS column_name, _n{i} AS n, _q{i}[0] AS q1, _q{i}[1] AS median, "
+                       f"_q{i}[2] AS q3)")
+    wide = df.groupBy(*group_cols).agg(*[F.expr(a) for a in aggs])
     return _long(wide, group_cols, structs)
 
 
@@ -103,21 +121,19 @@ def correlation_matrix(df: DataFrame, group_cols: list[str], columns: list[str])
     diagonal is exactly 1 otherwise, and corr(a, b) equals corr(b, a).
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    aggs = [F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_c{i}")
+    aggs = [f"covar_samp(CAST({_q(a)} AS DOUBLE), CAST({_q(b)} AS DOUBLE)) AS _c{i}"
             for i, (a, b) in enumerate(pairs)]
-    wide = df.groupBy(*group_cols).agg(*aggs)
-    var = {a: F.col(f"_c{pairs.index((a, a))}") for a in columns}
+    wide = df.groupBy(*group_cols).agg(*[F.expr(a) for a in aggs])
+    var = {a: f"_c{pairs.index((a, a))}" for a in columns}
     structs = []
     for a in columns:
         for b in columns:
             if a == b:
-                corr = F.when(var[a] > 0, F.lit(1.0))
+                corr = f"CASE WHEN {var[a]} > 0 THEN 1.0D END"
             else:
                 i = pairs.index((a, b)) if (a, b) in pairs else pairs.index((b, a))
-                denom = F.sqrt(var[a] * var[b])
-                corr = F.when(denom > 0, F.col(f"_c{i}") / denom)
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    corr.cast("double").alias("corr")))
+                corr = f"CASE WHEN {var[a]} * {var[b]} > 0 THEN _c{i} / sqrt({var[a]} * {var[b]}) END"
+            structs.append(f"struct({_lit(a)} AS col_a, {_lit(b)} AS col_b, CAST({corr} AS DOUBLE) AS corr)")
     return _long(wide, group_cols, structs)
 
 
@@ -135,20 +151,20 @@ def describe_table(df: DataFrame) -> DataFrame:
     Numeric columns get numeric statistics; other columns get their count
     and text min and max. One aggregation over the table.
     """
+    types = dict(df.dtypes)
     aggs, structs = [], []
     for i, (name, dtype) in enumerate(df.dtypes):
-        numeric = dtype in _NUMERIC or dtype.startswith("decimal")
-        v = valid_value(name).cast("double") if numeric else F.col(name)
-        aggs += [F.count(v).alias(f"_n{i}")]
-        if numeric:
-            aggs += [F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_sd{i}"),
-                     F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
-            stats = [F.col(f"_mean{i}"), F.col(f"_sd{i}"), F.col(f"_min{i}"), F.col(f"_max{i}"),
-                     F.lit(None).cast("string"), F.lit(None).cast("string")]
+        if dtype in _NUMERIC or dtype.startswith("decimal"):
+            v = _valid_sql(types, name)
+            aggs += [f"count({v}) AS _n{i}", f"avg({v}) AS _mean{i}", f"stddev_samp({v}) AS _sd{i}",
+                     f"min({v}) AS _min{i}", f"max({v}) AS _max{i}"]
+            stats = (f"_mean{i} AS mean, _sd{i} AS stddev, _min{i} AS min, _max{i} AS max, "
+                     "CAST(NULL AS STRING) AS min_text, CAST(NULL AS STRING) AS max_text")
         else:
-            aggs += [F.min(v).cast("string").alias(f"_tmin{i}"), F.max(v).cast("string").alias(f"_tmax{i}")]
-            stats = [F.lit(None).cast("double")] * 4 + [F.col(f"_tmin{i}"), F.col(f"_tmax{i}")]
-        names = ["mean", "stddev", "min", "max", "min_text", "max_text"]
-        structs.append(F.struct(F.lit(name).alias("column_name"), F.col(f"_n{i}").alias("n"),
-                                *[s.alias(n) for s, n in zip(stats, names)]))
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+            aggs += [f"count({_q(name)}) AS _n{i}", f"CAST(min({_q(name)}) AS STRING) AS _tmin{i}",
+                     f"CAST(max({_q(name)}) AS STRING) AS _tmax{i}"]
+            stats = ("CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS stddev, "
+                     "CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS max, "
+                     f"_tmin{i} AS min_text, _tmax{i} AS max_text")
+        structs.append(f"struct({_lit(name)} AS column_name, _n{i} AS n, {stats})")
+    return _long(df.agg(*[F.expr(a) for a in aggs]), [], structs)
