@@ -1,10 +1,13 @@
 """Seeded uniform draws for splitting and sampling.
 
-``row_uniform`` draws independently per stored row, which is what a table
-without a row key needs; it repeats as long as the input's partitioning does,
-so callers that read both sides of a split checkpoint the result first.
-``key_uniform`` is a pure function of a seed and a key, identical under any
-partitioning, for tables that do have a key.
+``stored_row_uniform`` hashes the address of each stored row (its file and
+its index within the file, which parquet scans expose as metadata). It draws
+independently per stored row, repeated rows included, yet is a pure function
+of the seed and the data: the same under any split planning, any number of
+executors and any recomputation, so both sides of a split can be read many
+times without pinning them first. ``key_uniform`` does the same for tables
+with a key column. ``row_uniform`` is Spark's per-partition generator, for
+DataFrames that are neither keyed nor straight from files.
 """
 
 from __future__ import annotations
@@ -12,12 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MANTISSA = 1 << 53
+
 
 def row_uniform(seed: int) -> Column:
-    """A uniform [0, 1) draw per row, seeded."""
+    """A uniform [0, 1) draw per row from Spark's seeded generator."""
     return F.rand(seed)
 
 
+def stored_row_uniform(seed: int) -> Column:
+    """A uniform [0, 1) value from a hash of the seed and the row's file and
+    index within that file. Valid on DataFrames read from files."""
+    digest = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return F.pmod(digest, F.lit(_MANTISSA)) / F.lit(float(_MANTISSA))
+
+
 def key_uniform(seed: int, key: Column | str) -> Column:
     """A uniform [0, 1) value from the md5 of ``'<seed>:<key>'``."""
     key = F.col(key) if isinstance(key, str) else key

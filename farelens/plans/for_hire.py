@@ -50,14 +50,16 @@ def for_hire_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def for_hire_mix_sampled(spark: SparkSession, root: str, output: str | None = None,
                          fraction: float = 0.001, seed: int = 1) -> DataFrame:
-    """The ride mix on a seeded Bernoulli sample of rides.
+    """The ride mix on a seeded sample keeping each stored ride with
+    probability ``fraction``.
 
-    The sample is checkpointed so that its describe and its counts see the
-    same rows; describes of the full input and of the sample are written
-    beside each other under ``output``.
+    The draw hashes each ride's place in its file, so the describe of the
+    sample and its counts see the same rides without pinning the sample;
+    describes of the full input and of the sample are written beside each
+    other under ``output``.
     """
     rides = read_table(spark, root, FOR_HIRE_TABLE)
-    sample = sample_fraction(rides, fraction, seed).checkpoint(eager=True)
+    sample = sample_fraction(rides, fraction, seed, stored=True)
     path = output or job_path(spark, "for_hire_mix_sampled", root)
     profile = (describe_table(rides).withColumn("input", F.lit("full"))
                .unionByName(describe_table(sample).withColumn("input", F.lit("sample"))))

@@ -223,6 +223,6 @@ def study_random_split(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for fleet, table in FLEET_TABLES.items():
         df = read_table(spark, root, table).select(F.lit(fleet).alias("fleet"), *STUDY_COLUMNS)
-        parts.append(assign_sides(df, {"training": 0.1, "test": 0.9}, seed=1111))
+        parts.append(assign_sides(df, {"training": 0.1, "test": 0.9}, seed=1111, stored=True))
     out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.select("fleet", "side", *STUDY_COLUMNS)

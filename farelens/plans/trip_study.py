@@ -1,9 +1,9 @@
 """The fleet study as the original analysis runs it: split, clean, profile,
 fit on the 10% training side and evaluate on the 90% test side.
 
-The split is drawn per stored trip with seed 1111 and pinned by a reliable
-checkpoint, so fitting and evaluating read the same sides even if an
-executor is lost in between.
+The split is drawn per stored trip with seed 1111 from a hash of the trip's
+place in its file, so fitting and evaluating read the same sides however the
+files are split into tasks and even if an executor is lost in between.
 """
 
 from __future__ import annotations
@@ -38,9 +38,12 @@ class StudyResult:
 
 def run_trip_study(spark: SparkSession, trips: DataFrame, fleet: str, evaluate_linear: bool = True,
                    training_share: float = 0.1, seed: int = 1111) -> StudyResult:
-    """Run the study on one fleet's raw trips."""
-    trips = trips.select(F.lit(fleet).alias("fleet"), *STUDY_COLUMNS)
-    sides = random_split(trips, {"training": training_share, "test": 1.0 - training_share}, seed)
+    """Run the study on one fleet's raw trips, as read from its files."""
+    trips = trips.select(F.lit(fleet).alias("fleet"), *STUDY_COLUMNS, "_metadata")
+    sides = random_split(trips, {"training": training_share, "test": 1.0 - training_share}, seed,
+                         stored=True)
+    sides = {name: side.drop("_metadata") for name, side in sides.items()}
+    trips = trips.drop("_metadata")
     training = drop_incomplete_rows(project_columns(sides["training"], ["fleet", *STUDY_COLUMNS]),
                                     STUDY_COLUMNS)
     test = drop_incomplete_rows(project_columns(sides["test"], ["fleet", *STUDY_COLUMNS]), STUDY_COLUMNS)

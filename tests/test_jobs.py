@@ -181,3 +181,16 @@ def test_harmonized_tables_keep_every_row(spark, sf001, tmp_path):
     assert yellow.columns == ["vintage", "passenger_count", "trip_distance", "fare_amount", "tip_amount",
                               "total_amount", "payment_code", "is_card"]
     assert set(STUDY_COLUMNS) - {"payment_type"} <= set(yellow.columns)
+
+
+def test_stored_row_split_ignores_file_splitting(spark, sf001):
+    before = [tuple(r) for r in study.study_random_split(spark, sf001).collect()]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = study.study_random_split(spark, sf001)
+        assert df.rdd.getNumPartitions() > 2
+        after = [tuple(r) for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert_same_rows(after, before)
