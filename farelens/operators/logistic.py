@@ -24,6 +24,9 @@ from farelens.functions.predicates import all_present
 from farelens.operators.grouping import key_of, per_group
 
 WEIGHT = "_w"
+# Folded rows per partition during the Newton steps: enough work per task to
+# outweigh task overheads, few enough that a large folded table stays spread.
+ROWS_PER_PARTITION = 500_000
 
 
 @dataclass
@@ -113,6 +116,7 @@ def _step_aggregates(features: list[str], label: str) -> list[Column]:
     xs = [F.lit(1.0), *[F.col(f) for f in features]]
     aggs = [F.sum(F.when(y == 0, F.col(WEIGHT)).otherwise(0)).alias("neg"),
             F.sum(F.when(y == 1, F.col(WEIGHT)).otherwise(0)).alias("pos"),
+            F.count(F.lit(1)).alias("folded"),
             F.sum(w * (y * eta - _softplus(eta))).alias("ll")]
     aggs += [F.sum(w * (y - p) * x).alias(f"g{i}") for i, x in enumerate(xs)]
     for i, j in combinations_with_replacement(range(len(xs)), 2):
@@ -149,6 +153,7 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
     typed = list(zip(group_cols, [t for _, t in folded.select(*group_cols).dtypes]))
     group_key = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("_"))
     folded = folded.withColumn("_gk", group_key).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = folded
     if not group_cols:
         typed = [("_", "int")]
     models = LogisticModels(group_cols, label, list(features))
@@ -164,6 +169,10 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
                 keyed = {(key if group_cols else (0,)): st for key, st in state.items()}
                 coef = _coefficient_lookup(keyed, typed)
             rows = folded.withColumn("_coef", coef).groupBy(*group_cols).agg(*aggs).collect()
+            if it == 1:
+                # size the cached folded rows' partitions to their count; no shuffle
+                total = sum(int(row["folded"]) for row in rows)
+                folded = folded.coalesce(max(1, -(-total // ROWS_PER_PARTITION)))
             done = []
             for row in rows:
                 key = key_of(row, group_cols)
@@ -214,5 +223,5 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
             models.fits[key].estimate = None
             models.fits[key].iterations = max_iter
     finally:
-        folded.unpersist()
+        cached.unpersist()
     return models
