@@ -73,6 +73,8 @@ def numeric_summary(df: DataFrame, group_cols: list[str], columns: list[str]) ->
 
     Quartiles interpolate linearly at position 1 + (n - 1)p of the sorted
     values, computed by distributed ranking rather than one task per group.
+    The per-group statistics are computed first (a few rows per group); their
+    counts size the ranking's buckets.
     """
     types = dict(df.dtypes)
     aggs, structs = [], []
@@ -83,9 +85,12 @@ def numeric_summary(df: DataFrame, group_cols: list[str], columns: list[str]) ->
         structs.append(f"struct({_lit(c)} AS column_name, _n{i} AS n, _min{i} AS min, _mean{i} AS mean, "
                        f"_max{i} AS max, _miss{i} AS missing)")
     wide = df.groupBy(*group_cols).agg(*[F.expr(a) for a in aggs])
-    base = _long(wide, group_cols, structs)
+    long_stats = _long(wide, group_cols, structs)
+    base = df.sparkSession.createDataFrame(long_stats.collect(), long_stats.schema)
+    largest = base.agg(F.max("n")).collect()[0][0] or 0
     keys = [*group_cols, "column_name"]
-    quart = exact_quantiles(long_values(df, group_cols, columns), keys, "value", QUARTILES).drop("n")
+    quart = exact_quantiles(long_values(df, group_cols, columns), keys, "value", QUARTILES,
+                            max_values=largest).drop("n")
     return base.join(quart, keys, "left")
 
 

@@ -13,20 +13,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 128
+# Distinct values ranked by one window task; groups with more get more buckets.
+VALUES_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
 
 
 def _key_struct(group_cols: list[str]):
     return F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0)
 
 
+def bucket_count(values: DataFrame, group_cols: list[str], max_values: int | None = None) -> int:
+    """Buckets needed so no window ranks more than VALUES_PER_BUCKET values.
+
+    ``max_values`` is a known bound on a group's distinct values (such as its
+    row count); without one the distinct values are counted, one extra job.
+    """
+    if max_values is None:
+        max_values = (values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_d"))
+                      .agg(F.max("_d")).collect()[0][0]) or 0
+    return max(1, min(MAX_BUCKETS, -(-int(max_values) // VALUES_PER_BUCKET)))
+
+
 def prefix_sums(values: DataFrame, group_cols: list[str], order_col: str, weight_cols: list[str],
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None, max_values: int | None = None) -> DataFrame:
     """For one row per distinct (group, value), add ``<w>_below`` for each
     weight: the sum of that weight over rows of the group with a smaller value.
 
     ``values`` must hold each (group, value) once and no NaN values.
+    ``buckets`` defaults to enough that each window ranks at most about
+    VALUES_PER_BUCKET values, judged from ``max_values`` when given.
     """
+    if buckets is None:
+        buckets = bucket_count(values, group_cols, max_values)
     keyed = values.withColumn("_gk", _key_struct(group_cols))
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
@@ -55,7 +73,8 @@ def prefix_sums(values: DataFrame, group_cols: list[str], order_col: str, weight
 
 
 def exact_quantiles(long_values: DataFrame, group_cols: list[str], value_col: str,
-                    probs: dict[str, float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    probs: dict[str, float], buckets: int | None = None,
+                    max_values: int | None = None) -> DataFrame:
     """Exact quantiles per group, interpolated at position 1 + (n - 1)p.
 
     ``long_values`` holds one row per observation (nulls and NaN already
@@ -64,10 +83,10 @@ def exact_quantiles(long_values: DataFrame, group_cols: list[str], value_col: st
     """
     if not group_cols:
         long_values = long_values.withColumn("_all", F.lit(0))
-        result = exact_quantiles(long_values, ["_all"], value_col, probs, buckets)
+        result = exact_quantiles(long_values, ["_all"], value_col, probs, buckets, max_values)
         return result.drop("_all")
     distinct = long_values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = prefix_sums(distinct, group_cols, value_col, ["cnt"], buckets)
+    ranked = prefix_sums(distinct, group_cols, value_col, ["cnt"], buckets, max_values)
     sizes = (distinct.groupBy(*group_cols).agg(F.sum("cnt").alias("_n"))
              .withColumn("_gk", _key_struct(group_cols)).drop(*group_cols))
     ranked = ranked.withColumn("_gk", _key_struct(group_cols)).join(sizes, "_gk").drop("_gk")
@@ -91,7 +110,7 @@ def exact_quantiles(long_values: DataFrame, group_cols: list[str], value_col: st
 
 
 def exact_auc(scored: DataFrame, group_cols: list[str], score_col: str, label_col: str,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int | None = None, max_values: int | None = None) -> DataFrame:
     """Area under the ROC curve per group, exactly, ties counting one half.
 
     ``label_col`` is 1 for positives and 0 for negatives; rows with a null
@@ -103,7 +122,7 @@ def exact_auc(scored: DataFrame, group_cols: list[str], score_col: str, label_co
     per_score = data.groupBy(*group_cols, score_col).agg(
         F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col(label_col) == 0, 1).otherwise(0)).cast("bigint").alias("neg"))
-    ranked = prefix_sums(per_score, group_cols, score_col, ["neg"], buckets)
+    ranked = prefix_sums(per_score, group_cols, score_col, ["neg"], buckets, max_values)
     wins = F.col("pos").cast("double") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))
     agg = ranked.groupBy(*group_cols).agg(F.sum("neg").alias("n_neg"), F.sum("pos").alias("n_pos"),
                                           F.sum(wins).alias("_wins"))

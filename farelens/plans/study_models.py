@@ -93,7 +93,11 @@ def payment_scores(df: DataFrame, payment: LogisticModels) -> DataFrame:
 def payment_auc(df: DataFrame, group_cols: list[str], payment: LogisticModels) -> DataFrame:
     """Exact AUC of P(type 2) over the card and cash rows of ``df``."""
     scored = payment_label(df).withColumn("score", payment.probability())
-    return exact_auc(scored, group_cols, "score", "label")
+    return exact_auc(scored, group_cols, "score", "label", max_values=_largest_fit(payment))
+
+
+def _largest_fit(models: LogisticModels) -> int:
+    return max([fit.n for fit in models.fits.values()], default=0)
 
 
 def payment_class_metrics(df: DataFrame, group_cols: list[str], payment: LogisticModels) -> DataFrame:

@@ -24,16 +24,46 @@ from farelens.sources.tables import read_table
 
 @dataclass
 class StudyResult:
-    """The study's report and the profiles it inspects along the way."""
+    """The study's report, and the profiles it inspects along the way.
+
+    Profiles are built on first access, so running the report alone does not
+    pay for them.
+    """
 
     report: DataFrame
-    described: DataFrame
-    training_described: DataFrame
-    correlations: DataFrame
-    summary: DataFrame
-    payment_levels: DataFrame
-    scatter: DataFrame
-    trimmed_summary: DataFrame
+    trips: DataFrame
+    training_side: DataFrame
+    training: DataFrame
+
+    @property
+    def described(self) -> DataFrame:
+        return profiling.describe_table(self.trips.drop("fleet"))
+
+    @property
+    def training_described(self) -> DataFrame:
+        return profiling.describe_table(self.training_side.drop("fleet"))
+
+    @property
+    def correlations(self) -> DataFrame:
+        return profiling.correlation_matrix(self.training, ["fleet"], CORR_COLUMNS)
+
+    @property
+    def summary(self) -> DataFrame:
+        return profiling.numeric_summary(self.training, ["fleet"], CORR_COLUMNS)
+
+    @property
+    def payment_levels(self) -> DataFrame:
+        return profiling.level_counts(self.training, ["fleet"], "payment_type")
+
+    @property
+    def scatter(self) -> DataFrame:
+        return profiling.scatter_density(self.training.filter(SCATTER.predicate()), ["fleet"],
+                                         "passenger_count", "trip_distance")
+
+    @property
+    def trimmed_summary(self) -> DataFrame:
+        return profiling.numeric_summary(self.training.filter(DISTANCE_MODEL.predicate()), ["fleet"],
+                                         ["passenger_count", "trip_distance"])
 
 
 def run_trip_study(spark: SparkSession, trips: DataFrame, fleet: str, evaluate_linear: bool = True,
@@ -47,7 +77,6 @@ def run_trip_study(spark: SparkSession, trips: DataFrame, fleet: str, evaluate_l
     training = drop_incomplete_rows(project_columns(sides["training"], ["fleet", *STUDY_COLUMNS]),
                                     STUDY_COLUMNS)
     test = drop_incomplete_rows(project_columns(sides["test"], ["fleet", *STUDY_COLUMNS]), STUDY_COLUMNS)
-    group = ["fleet"]
     sizes = (sides["training"].select(F.lit("training_rows").alias("metric"))
              .unionByName(sides["test"].select(F.lit("test_rows").alias("metric")))
              .unionByName(training.select(F.lit("training_complete").alias("metric")))
@@ -55,18 +84,7 @@ def run_trip_study(spark: SparkSession, trips: DataFrame, fleet: str, evaluate_l
              .groupBy("metric").agg(F.count(F.lit(1)).cast("double").alias("value"))
              .select(F.lit(fleet).alias("fleet"), F.lit("split").alias("model"), "metric", "value"))
     report = sizes.unionByName(study_report(spark, training, test, evaluate_linear=evaluate_linear))
-    return StudyResult(
-        report=report,
-        described=profiling.describe_table(trips.drop("fleet")),
-        training_described=profiling.describe_table(sides["training"].drop("fleet")),
-        correlations=profiling.correlation_matrix(training, group, CORR_COLUMNS),
-        summary=profiling.numeric_summary(training, group, CORR_COLUMNS),
-        payment_levels=profiling.level_counts(training, group, "payment_type"),
-        scatter=profiling.scatter_density(training.filter(SCATTER.predicate()), group,
-                                          "passenger_count", "trip_distance"),
-        trimmed_summary=profiling.numeric_summary(training.filter(DISTANCE_MODEL.predicate()), group,
-                                                  ["passenger_count", "trip_distance"]),
-    )
+    return StudyResult(report=report, trips=trips, training_side=sides["training"], training=training)
 
 
 def green_trip_study(spark: SparkSession, root: str) -> DataFrame:
