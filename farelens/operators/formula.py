@@ -1,0 +1,46 @@
+"""Model formulas: ``target ~ a + b`` with additive numeric terms.
+
+A formula names the target and the features of a linear or logistic model,
+as the analyses that this library serves write them. Only additive terms of
+plain column names are accepted; the fits add the intercept themselves.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelens.operators.linear import LinearModels, fit_linear
+from farelens.operators.logistic import LogisticModels, fit_logistic
+
+_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
+def parse_formula(formula: str) -> tuple[str, list[str]]:
+    """Split ``'y ~ a + b'`` into ``('y', ['a', 'b'])``."""
+    if formula.count("~") != 1:
+        raise ValueError(f"a formula needs exactly one '~': {formula!r}")
+    lhs, rhs = (part.strip() for part in formula.split("~"))
+    terms = [t.strip() for t in rhs.split("+")]
+    for name in [lhs, *terms]:
+        if not _NAME.match(name):
+            raise ValueError(f"only additive column names are supported, got {name!r} in {formula!r}")
+    return lhs, terms
+
+
+def linear_model(df: DataFrame, formula: str, group_cols: list[str] | None = None) -> LinearModels:
+    """Least-squares fit of ``formula`` per group (one fit with no groups)."""
+    target, features = parse_formula(formula)
+    return fit_linear(df, list(group_cols or []), target, features)
+
+
+def logistic_model(df: DataFrame, formula: str, positive, negative,
+                   group_cols: list[str] | None = None) -> LogisticModels:
+    """Logistic fit of P(target = ``positive``) per group, over the rows whose
+    target is ``positive`` or ``negative``; other rows are left out."""
+    target, features = parse_formula(formula)
+    labelled = (df.filter(F.col(target).isin(positive, negative))
+                .withColumn("_label", (F.col(target) == F.lit(positive)).cast("int")))
+    return fit_logistic(labelled, list(group_cols or []), "_label", features)
