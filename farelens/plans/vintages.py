@@ -98,3 +98,22 @@ def payment_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips per payment type (null its own level) and share per fleet and vintage."""
     return level_counts(payment_type_rows(spark, root), ["fleet", "vintage"], "payment_type").select(
         "fleet", "vintage", "payment_type", "n", "share")
+
+
+def card_tip_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, tipped trips, mean tip and mean tip-to-fare ratio per fleet,
+    vintage and payment class ('card', 'other', 'missing'), over every yearly
+    layout with each vintage's own card code.
+
+    Tips are recorded for card trips and are mostly zero otherwise, which is
+    why the tip model trains on card trips only; this profile shows it.
+    """
+    df = harmonize(spark, root, TRIP_LAYOUTS, columns=["fare_amount", "tip_amount"],
+                   with_card_flag=True, with_fleet=True)
+    payment_class = (F.when(F.col("is_card"), "card").when(~F.col("is_card"), "other")
+                     .otherwise("missing"))
+    tip = valid_value("tip_amount")
+    rate = F.when(F.col("fare_amount") > 0, tip / F.col("fare_amount"))
+    return (df.groupBy("fleet", "vintage", payment_class.alias("payment_class"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(tip > 0).alias("tipped"),
+                 F.avg(tip).alias("mean_tip"), F.avg(rate).alias("mean_tip_rate")))

@@ -17,7 +17,7 @@ from farelens.functions.recode import provider_name, shared_ride_label
 from farelens.plans.for_hire import FOR_HIRE_TABLE, mix_from_counts
 from farelens.session import job_path
 from farelens.sources.layouts import GREEN_2015, GREEN_CURRENT, YELLOW_CURRENT
-from farelens.streaming.runner import read_stream, run_until_caught_up
+from farelens.streaming.runner import FILES_PER_BATCH, read_stream, run_until_caught_up
 
 
 def _publisher(path: str):
@@ -34,10 +34,11 @@ def _run_counts(counts: DataFrame, path: str, name: str) -> None:
     run_until_caught_up(writer)
 
 
-def for_hire_mix_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def for_hire_mix_stream(spark: SparkSession, root: str, output: str | None = None,
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """For-hire ride mix, updated per arriving file; late rides always count."""
     path = output or job_path(spark, "for_hire_mix_stream", root)
-    rides = read_stream(spark, root, FOR_HIRE_TABLE)
+    rides = read_stream(spark, root, FOR_HIRE_TABLE, files_per_batch)
     cross = (rides.select(provider_name("hvfhs_license_num").alias("provider"),
                           shared_ride_label("SR_Flag").alias("ride_label"))
              .groupBy("provider", "ride_label").agg(F.count(F.lit(1)).alias("n")))
@@ -45,12 +46,13 @@ def for_hire_mix_stream(spark: SparkSession, root: str, output: str | None = Non
     return mix_from_counts(spark.read.parquet(f"{path}/current"))
 
 
-def payment_type_counts_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def payment_type_counts_stream(spark: SparkSession, root: str, output: str | None = None,
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Trips per payment type per fleet and vintage, updated per arriving file."""
     path = output or job_path(spark, "payment_type_counts_stream", root)
     parts = []
     for layout in (GREEN_2015, GREEN_CURRENT, YELLOW_CURRENT):
-        rows = read_stream(spark, root, layout.table)
+        rows = read_stream(spark, root, layout.table, files_per_batch)
         parts.append(rows.select(F.lit(layout.fleet).alias("fleet"),
                                  layout.vintage_column().alias("vintage"),
                                  F.col(layout.source("payment_type")).cast("int").alias("payment_type")))

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.sources.tables import table_path, table_schema
 
+# New files taken per micro-batch: large enough that a batch keeps a cluster
+# busy, small enough that a backlog is worked off in several published steps.
+FILES_PER_BATCH = 64
 
-def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, root: str, table: str,
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of a table's rows; each micro-batch takes up to ``files_per_batch`` new files.
 
     A table stored as a folder is streamed as that folder. A table stored as

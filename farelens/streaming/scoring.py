@@ -15,7 +15,7 @@ from farelens.plans.payments import fit_payment_models, score_payments
 from farelens.plans.tips import SCORING_TABLE as YELLOW_SCORING
 from farelens.plans.tips import fit_tip_models, score_tips
 from farelens.session import job_path
-from farelens.streaming.runner import read_stream, run_until_caught_up
+from farelens.streaming.runner import FILES_PER_BATCH, read_stream, run_until_caught_up
 
 
 def _score_stream(spark: SparkSession, predictions: DataFrame, path: str, name: str) -> DataFrame:
@@ -27,17 +27,19 @@ def _score_stream(spark: SparkSession, predictions: DataFrame, path: str, name:
     return spark.read.parquet(f"{path}/predictions")
 
 
-def yellow_tip_predictions_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def yellow_tip_predictions_stream(spark: SparkSession, root: str, output: str | None = None,
+                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Tip predictions for yellow scoring rows as they arrive."""
     path = output or job_path(spark, "yellow_tip_predictions_stream", root)
     models = fit_tip_models(spark, root)
-    scored = score_tips(read_stream(spark, root, YELLOW_SCORING), models)
+    scored = score_tips(read_stream(spark, root, YELLOW_SCORING, files_per_batch), models)
     return _score_stream(spark, scored, path, "yellow_tip_predictions_stream")
 
 
-def green_payment_predictions_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def green_payment_predictions_stream(spark: SparkSession, root: str, output: str | None = None,
+                                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Predicted payment types for green scoring rows as they arrive."""
     path = output or job_path(spark, "green_payment_predictions_stream", root)
     models = fit_payment_models(spark, root)
-    scored = score_payments(read_stream(spark, root, GREEN_SCORING), models).drop("p_type2")
+    scored = score_payments(read_stream(spark, root, GREEN_SCORING, files_per_batch), models).drop("p_type2")
     return _score_stream(spark, scored, path, "green_payment_predictions_stream")
