@@ -77,5 +77,6 @@ def provider_shared_crosstab(spark: SparkSession, root: str) -> DataFrame:
 def label_for_hire_trips(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Every ride with provider and ride label, written as a parquet table."""
     path = output or job_path(spark, "label_for_hire_trips", root)
-    labelled_rides(read_table(spark, root, FOR_HIRE_TABLE)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    labelled = labelled_rides(read_table(spark, root, FOR_HIRE_TABLE))
+    labelled.write.mode("overwrite").parquet(path)
+    return spark.read.schema(labelled.schema).parquet(path)

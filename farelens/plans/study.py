@@ -186,7 +186,7 @@ def trip_study_report(spark: SparkSession, root: str, output: str | None = None)
     report = study_report(spark, df, df)
     path = output or job_path(spark, "trip_study_report", root)
     report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def trimmed_trip_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ class StudyResult:
     pay for them.
     """
 
-    report: DataFrame
+    report: DataFrame | None
     trips: DataFrame
     training_side: DataFrame
     training: DataFrame
@@ -83,8 +83,19 @@ def run_trip_study(spark: SparkSession, trips: DataFrame, fleet: str, evaluate_l
              .unionByName(test.select(F.lit("test_complete").alias("metric")))
              .groupBy("metric").agg(F.count(F.lit(1)).cast("double").alias("value"))
              .select(F.lit(fleet).alias("fleet"), F.lit("split").alias("model"), "metric", "value"))
-    report = sizes.unionByName(study_report(spark, training, test, evaluate_linear=evaluate_linear))
-    return StudyResult(report=report, trips=trips, training_side=sides["training"], training=training)
+    result = StudyResult(report=None, trips=trips, training_side=sides["training"], training=training)
+    stats = ["n", "min", "q1", "median", "mean", "q3", "max"]
+    summary = result.summary.select(
+        "fleet", F.lit("profile").alias("model"),
+        F.inline(F.array(*[F.struct(F.concat_ws(":", "column_name", F.lit(s)).alias("metric"),
+                                    F.col(s).cast("double").alias("value")) for s in stats])))
+    levels = result.payment_levels.select(
+        "fleet", F.lit("payment_levels").alias("model"),
+        F.coalesce(F.col("payment_type").cast("string"), F.lit("missing")).alias("metric"),
+        F.col("n").cast("double").alias("value"))
+    result.report = (sizes.unionByName(summary).unionByName(levels)
+                     .unionByName(study_report(spark, training, test, evaluate_linear=evaluate_linear)))
+    return result
 
 
 def green_trip_study(spark: SparkSession, root: str) -> DataFrame:

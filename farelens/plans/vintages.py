@@ -21,7 +21,7 @@ TIP_MODEL_COLUMNS = ["tip_amount", "trip_distance", "passenger_count"]
 def _write_by_vintage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write one table partitioned by vintage and read it back in ``df``'s column order."""
     df.write.mode("overwrite").partitionBy("vintage").parquet(path)
-    return spark.read.parquet(path).select(*[F.col(c).cast(t) for c, t in df.dtypes])
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def yellow_rows(spark: SparkSession, root: str) -> DataFrame:

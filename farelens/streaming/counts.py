@@ -43,7 +43,7 @@ def for_hire_mix_stream(spark: SparkSession, root: str, output: str | None = Non
                           shared_ride_label("SR_Flag").alias("ride_label"))
              .groupBy("provider", "ride_label").agg(F.count(F.lit(1)).alias("n")))
     _run_counts(cross, path, "for_hire_mix_stream")
-    return mix_from_counts(spark.read.parquet(f"{path}/current"))
+    return mix_from_counts(spark.read.schema(cross.schema).parquet(f"{path}/current"))
 
 
 def payment_type_counts_stream(spark: SparkSession, root: str, output: str | None = None,
@@ -59,6 +59,6 @@ def payment_type_counts_stream(spark: SparkSession, root: str, output: str | Non
     counts = (reduce(lambda a, b: a.unionByName(b), parts)
               .groupBy("fleet", "vintage", "payment_type").agg(F.count(F.lit(1)).alias("n")))
     _run_counts(counts, path, "payment_type_counts_stream")
-    current = spark.read.parquet(f"{path}/current")
+    current = spark.read.schema(counts.schema).parquet(f"{path}/current")
     total = F.sum("n").over(Window.partitionBy("fleet", "vintage"))
     return current.select("fleet", "vintage", "payment_type", "n", (F.col("n") / total).alias("share"))

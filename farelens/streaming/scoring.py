@@ -24,7 +24,7 @@ def _score_stream(spark: SparkSession, predictions: DataFrame, path: str, name:
               .option("path", f"{path}/predictions")
               .queryName(name))
     run_until_caught_up(writer)
-    return spark.read.parquet(f"{path}/predictions")
+    return spark.read.schema(predictions.schema).parquet(f"{path}/predictions")
 
 
 def yellow_tip_predictions_stream(spark: SparkSession, root: str, output: str | None = None,
