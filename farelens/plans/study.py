@@ -13,14 +13,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.predicates import DISTANCE_MODEL, PRESETS, SCATTER, TOTAL_MODEL
+from farelens.functions.predicates import DISTANCE_MODEL, PRESETS, SCATTER
 from farelens.operators import profiling
 from farelens.operators.sampling import assign_sides, preview_rows
 from farelens.plans.fleets import fleet_trips
-from farelens.plans.study_models import (LINEAR_SPECS, PAYMENT_FORMULA, fit_payment,
-                                         fit_study_models, fit_trimmed_linear, linear_errors,
-                                         logistic_counts, payment_auc, payment_class_metrics,
-                                         payment_scores, predicted_type)
+from farelens.operators.metrics import class_metrics
+from farelens.plans.study_models import (LINEAR_SPECS, PAYMENT_FORMULA, StudyModels,
+                                         evaluation_counts, fit_payment, fit_study_models,
+                                         fit_trimmed_linear, fit_trimmed_linear_with_correlations,
+                                         linear_errors, logistic_counts, payment_auc,
+                                         payment_class_metrics, payment_scores, predicted_type)
 from farelens.session import job_path
 from farelens.sources.layouts import FLEET_TABLES, STUDY_COLUMNS
 from farelens.sources.tables import read_table
@@ -28,7 +30,6 @@ from farelens.sources.tables import read_table
 GROUP = ["fleet"]
 GROUP_DDL = "fleet string"
 CORR_COLUMNS = ["passenger_count", "trip_distance", "total_amount"]
-CORR_PAIRS = [f"{a}:{b}" for i, a in enumerate(CORR_COLUMNS) for b in CORR_COLUMNS[i + 1:]]
 
 
 def complete_study_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -147,35 +148,42 @@ def study_report(spark: SparkSession, fit_rows: DataFrame, eval_rows: DataFrame,
 
     Models are fitted on ``fit_rows`` and evaluated on ``eval_rows``, both
     complete trips: RMSE over every row (trimmed or not), AUC over card and
-    cash rows, class metrics over all rows.
+    cash rows, class metrics over all rows. Correlations share the linear
+    fits' aggregation and both RMSEs share the confusion table's, so the
+    report reads the fitting rows twice (moments, folded classifier rows) and
+    the evaluation rows twice (confusion table, AUC ranks).
     """
-    models = fit_study_models(fit_rows, GROUP)
-    pair = F.concat_ws(":", "col_a", "col_b")
-    parts = [profiling.correlation_matrix(fit_rows, GROUP, CORR_COLUMNS)
-             .filter(pair.isin(CORR_PAIRS))
-             .select("fleet", F.lit("corr").alias("model"), pair.alias("metric"),
-                     F.col("corr").alias("value"))]
-    coef_rows = []
+    linear, correlations = fit_trimmed_linear_with_correlations(fit_rows, GROUP, corr_columns=CORR_COLUMNS)
+    models = StudyModels(linear, fit_payment(fit_rows, GROUP))
+    rows = [(fleet, "corr", f"{a}:{b}", corr) for fleet, a, b, corr in correlations]
     for name, m in models.linear.items():
         for key, fit in m.fits.items():
             est = fit.coefficients() or [None, None]
-            coef_rows += [(key[0], name, "intercept", est[0]), (key[0], name, "slope", est[1])]
+            rows += [(key[0], name, "intercept", est[0]), (key[0], name, "slope", est[1])]
     for key, fit in models.payment.fits.items():
         est = fit.estimate or [None, None]
-        coef_rows += [(key[0], "payment", "intercept", est[0]), (key[0], "payment", "slope", est[1])]
-    parts.append(spark.createDataFrame(coef_rows, "fleet string, model string, metric string, value double"))
+        rows += [(key[0], "payment", "intercept", est[0]), (key[0], "payment", "slope", est[1])]
+    counts = evaluation_counts(eval_rows, GROUP, models)
     if evaluate_linear:
-        parts.append(linear_errors(eval_rows, GROUP, models.linear)
-                     .select("fleet", "model", F.lit("rmse").alias("metric"), F.col("rmse").alias("value")))
-    parts.append(payment_auc(eval_rows, GROUP, models.payment)
-                 .select("fleet", F.lit("payment").alias("model"), F.lit("auc").alias("metric"),
-                         F.col("auc").alias("value")))
-    metrics = payment_class_metrics(eval_rows, GROUP, models.payment)
+        for fleet in sorted({r["fleet"] for r in counts}):
+            mine = [r for r in counts if r["fleet"] == fleet]
+            for name in models.linear:
+                sse = sum(r[f"{name}__sse"] or 0.0 for r in mine)
+                scored = sum(r[f"{name}__scored"] for r in mine)
+                rows.append((fleet, name, "rmse", (sse / scored) ** 0.5 if scored else None))
+    confusion = spark.createDataFrame(
+        [(r["fleet"], r["true_class"], r["predicted_class"], r["n"]) for r in counts],
+        "fleet string, true_class int, predicted_class int, n bigint")
+    metrics = class_metrics(confusion, GROUP)
     structs = [F.struct(F.lit(name).alias("metric"), F.col(col).alias("value"))
                for name, col in (("accuracy", "accuracy"), ("f1", "weighted_f1"),
                                  ("weighted_precision", "weighted_precision"),
                                  ("weighted_recall", "weighted_recall"))]
-    parts.append(metrics.select("fleet", F.lit("payment").alias("model"), F.inline(F.array(*structs))))
+    parts = [spark.createDataFrame(rows, "fleet string, model string, metric string, value double"),
+             payment_auc(eval_rows, GROUP, models.payment)
+             .select("fleet", F.lit("payment").alias("model"), F.lit("auc").alias("metric"),
+                     F.col("auc").alias("value")),
+             metrics.select("fleet", F.lit("payment").alias("model"), F.inline(F.array(*structs)))]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -36,11 +36,36 @@ class StudyModels:
 def fit_trimmed_linear(df: DataFrame, group_cols: list[str],
                        specs: dict[str, tuple[str, str, OutlierPreset]] | None = None) -> dict[str, LinearModels]:
     """Fit every linear spec on its own trimmed rows, all in one aggregation."""
+    return fit_trimmed_linear_with_correlations(df, group_cols, specs)[0]
+
+
+def fit_trimmed_linear_with_correlations(
+        df: DataFrame, group_cols: list[str],
+        specs: dict[str, tuple[str, str, OutlierPreset]] | None = None,
+        corr_columns: list[str] | None = None) -> tuple[dict[str, LinearModels], list[tuple]]:
+    """Fit every linear spec on its own trimmed rows and, in the same
+    aggregation, the Pearson correlations of ``corr_columns`` over all rows.
+
+    Returns the fits and (group..., col_a, col_b, corr) for each pair
+    col_a < col_b in the given order; corr is None for a constant column.
+    """
     specs = LINEAR_SPECS if specs is None else specs
+    corr_columns = corr_columns or []
     aggs = []
     for name, (target, feature, preset) in specs.items():
         aggs += moment_aggregates(target, [feature], prefix=f"{name}__", where=preset.predicate())
+    pairs = [(a, b) for i, a in enumerate(corr_columns) for b in corr_columns[i:]]
+    aggs += [F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"corr__{a}__{b}")
+             for a, b in pairs]
     rows = df.groupBy(*group_cols).agg(*aggs).collect()
+    correlations = []
+    for row in rows:
+        for a, b in pairs:
+            if a == b:
+                continue
+            va, vb, cab = row[f"corr__{a}__{a}"], row[f"corr__{b}__{b}"], row[f"corr__{a}__{b}"]
+            ok = va is not None and vb is not None and va > 0 and vb > 0
+            correlations.append((*key_of(row, group_cols), a, b, cab / (va * vb) ** 0.5 if ok else None))
     out = {}
     for name, (target, feature, _) in specs.items():
         models = LinearModels(list(group_cols), target, [feature])
@@ -48,7 +73,7 @@ def fit_trimmed_linear(df: DataFrame, group_cols: list[str],
             models.fits[key_of(row, group_cols)] = solve_from_moments(row, target, [feature],
                                                                       prefix=f"{name}__")
         out[name] = models
-    return out
+    return out, correlations
 
 
 def payment_label(df: DataFrame) -> DataFrame:
@@ -66,6 +91,24 @@ def fit_study_models(complete: DataFrame, group_cols: list[str]) -> StudyModels:
     return StudyModels(fit_trimmed_linear(complete, group_cols), fit_payment(complete, group_cols))
 
 
+def evaluation_counts(df: DataFrame, group_cols: list[str], models: StudyModels) -> list:
+    """One pass over ``df`` giving, per group and (true, predicted) payment
+    type, the rows and each linear model's squared error sum and scored rows.
+
+    The result is a handful of rows per group from which every class metric
+    and both RMSEs follow.
+    """
+    scored = payment_scores(df, models.payment)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for name, linear in models.linear.items():
+        pred = linear.prediction()
+        aggs += [sum_squares(F.col(linear.target), pred).alias(f"{name}__sse"),
+                 F.count(pred).alias(f"{name}__scored")]
+    return (scored.groupBy(*group_cols, F.col("payment_type").alias("true_class"),
+                           F.col("pred_payment").alias("predicted_class"))
+            .agg(*aggs).collect())
+
+
 def predicted_type(probability: Column) -> Column:
     """Type 2 when P(type 2) > 0.5, else type 1; null without a probability."""
     return F.when(probability > 0.5, F.lit(2)).when(probability <= 0.5, F.lit(1)).cast("int")

@@ -6,7 +6,6 @@ import hashlib
 import os
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -79,8 +78,3 @@ def job_path(spark: SparkSession, job: str, root: str) -> str:
     """Default output folder of a job run over ``root``: stable across reruns
     on the same root, so reruns replace exports and resume streams."""
     return output_path(spark, job, root_key(root))
-
-
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder that no earlier run has used."""
-    return output_path(spark, *parts, uuid.uuid4().hex)
