@@ -23,7 +23,7 @@ def export_predictions(spark: SparkSession, predictions: DataFrame, scoring: Dat
     mismatched = (expected.join(written, expected["vintage"].eqNullSafe(written["vintage"]), "full")
                   .filter(~F.coalesce(F.col("written"), F.lit(0))
                           .eqNullSafe(F.coalesce(F.col("expected"), F.lit(0))))
-                  .limit(10).collect())
+                  .collect())
     if mismatched:
         raise ExportCheckError(f"rows per vintage differ from the scoring input: {mismatched}")
     return exported

@@ -1,4 +1,7 @@
-"""Invariants of the jobs on the sample tables: splits, exports, streams and models."""
+"""Invariants of the jobs on the sample tables: splits, exports, streams and models.
+
+Hand-built rows here are made up for the test.
+"""
 
 import math
 import shutil

@@ -1,4 +1,8 @@
-"""Small hand-built cases for the operators, with values worked out by hand or by rule."""
+"""Small hand-built cases for the operators, with values worked out by hand or by rule.
+
+Every row in these tests is made up for the test, including the odd payment
+and licence codes.
+"""
 
 import math
 import random
