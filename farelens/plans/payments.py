@@ -64,7 +64,7 @@ def green_payment_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def green_payment_predictions(spark: SparkSession, root: str, output: str | None = None,
-                              single_file: bool = False) -> DataFrame:
+                              single_file: bool | None = None) -> DataFrame:
     """Fit, predict every green scoring row's type, export one stacked headed CSV."""
     path = output or job_path(spark, "green_payment_predictions", root)
     models = fit_payment_models(spark, root)

@@ -55,7 +55,7 @@ def score_tips(scoring: DataFrame, models: LinearModels) -> DataFrame:
 
 
 def yellow_tip_predictions(spark: SparkSession, root: str, output: str | None = None,
-                           single_file: bool = False) -> DataFrame:
+                           single_file: bool | None = None) -> DataFrame:
     """Fit, score every yellow scoring row, export one stacked headed CSV.
 
     Coefficients go to ``<output>/coefficients``, predictions to

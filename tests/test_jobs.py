@@ -51,8 +51,11 @@ def test_export_rerun_replaces_output(spark, sf001, tmp_path):
     assert tips.yellow_tip_predictions(spark, sf001, output=out).count() == n
     again = tips.yellow_tip_predictions(spark, sf001, output=out)
     assert again.count() == n and again.select("ID").distinct().count() == n
-    header = open(next((tmp_path / "tips" / "predictions").glob("part-*.csv"))).readline().strip()
-    assert header == "ID,vintage,tip_amount"
+    parts = list((tmp_path / "tips" / "predictions").glob("part-*.csv"))
+    assert len(parts) == 1
+    assert open(parts[0]).readline().strip() == "ID,vintage,tip_amount"
+    spread = tips.yellow_tip_predictions(spark, sf001, output=str(tmp_path / "spread"), single_file=False)
+    assert spread.count() == n
 
 
 def test_payment_export_and_scores_agree(spark, sf001, tmp_path):
