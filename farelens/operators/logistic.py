@@ -128,7 +128,7 @@ def _coefficient_lookup(state: dict[tuple, dict], group_cols: list[str]) -> Colu
     """Each row's current coefficients, from a map of group key to array.
 
     The map is a constant that the optimizer folds into one literal; Spark
-    passes such literals to generated code by reference, so the compiled
+    hands such literals to generated code as shared objects, so the compiled
     code of a Newton step is reused by the next one.
     """
     entries = []
