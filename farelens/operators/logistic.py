@@ -37,6 +37,7 @@ class LogisticFit:
     n_positive: int
     estimate: list | None
     iterations: int = 0
+    distinct_rows: int = 0
     steps: list = field(default_factory=list)
 
     @property
@@ -177,7 +178,8 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
             for row in rows:
                 key = key_of(row, group_cols)
                 if it == 1:
-                    fit = LogisticFit(int(row["neg"]), int(row["pos"]), None)
+                    fit = LogisticFit(int(row["neg"]), int(row["pos"]), None,
+                                      distinct_rows=int(row["folded"]))
                     models.fits[key] = fit
                     if fit.n_negative == 0 or fit.n_positive == 0:
                         continue

@@ -81,13 +81,16 @@ def numeric_summary(df: DataFrame, group_cols: list[str], columns: list[str]) ->
     for i, c in enumerate(columns):
         v = _valid_sql(types, c)
         aggs += [f"count({v}) AS _n{i}", f"avg({v}) AS _mean{i}", f"min({v}) AS _min{i}",
-                 f"max({v}) AS _max{i}", f"count_if(({v}) IS NULL) AS _miss{i}"]
+                 f"max({v}) AS _max{i}", f"count_if(({v}) IS NULL) AS _miss{i}",
+                 f"approx_count_distinct({v}) AS _d{i}"]
         structs.append(f"struct({_lit(c)} AS column_name, _n{i} AS n, _min{i} AS min, _mean{i} AS mean, "
-                       f"_max{i} AS max, _miss{i} AS missing)")
+                       f"_max{i} AS max, _miss{i} AS missing, _d{i} AS _distinct)")
     wide = df.groupBy(*group_cols).agg(*[F.expr(a) for a in aggs])
     long_stats = _long(wide, group_cols, structs)
-    base = df.sparkSession.createDataFrame(long_stats.collect(), long_stats.schema)
-    largest = base.agg(F.max("n")).collect()[0][0] or 0
+    stats = long_stats.collect()
+    # distinct values bound the ranking's work; the sketch errs by a few percent
+    largest = int(1.1 * max([r["_distinct"] for r in stats], default=0))
+    base = df.sparkSession.createDataFrame(stats, long_stats.schema).drop("_distinct")
     keys = [*group_cols, "column_name"]
     quart = exact_quantiles(long_values(df, group_cols, columns), keys, "value", QUARTILES,
                             max_values=largest).drop("n")

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 # Distinct values ranked by one window task; groups with more get more buckets.
 VALUES_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 1024
+# Bucket bounds (groups x buckets doubles) up to this many values are broadcast.
+MAX_BROADCAST_BOUNDS = 4_000_000
 
 
 def _key_struct(group_cols: list[str]):
@@ -47,9 +49,16 @@ def prefix_sums(values: DataFrame, group_cols: list[str], order_col: str, weight
         buckets = bucket_count(values, group_cols, max_values)
     keyed = values.withColumn("_gk", _key_struct(group_cols))
     if buckets > 1:
+        # The bucket bounds are computed once and held as data: a sketch
+        # recomputed in each branch of the plan could merge its partial
+        # results in another order and place a value in another bucket.
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = (keyed.groupBy("_gk")
+        sketch = (keyed.groupBy("_gk")
                   .agg(F.percentile_approx(F.col(order_col), probs, 10000).alias("_bounds")))
+        sketched = sketch.collect()
+        bounds = values.sparkSession.createDataFrame(sketched, sketch.schema)
+        if len(sketched) * buckets <= MAX_BROADCAST_BOUNDS:
+            bounds = F.broadcast(bounds)
         below = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
         placed = (keyed.join(bounds, "_gk")
                   .withColumn("_bucket", F.coalesce(below, F.lit(0)))

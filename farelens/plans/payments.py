@@ -38,7 +38,7 @@ def green_payment_model_quality(spark: SparkSession, root: str) -> DataFrame:
     train = green_payment_class_rows(spark, root)
     models = fit_logistic(train, ["vintage"], "label", FEATURES)
     scored = train.withColumn("score", models.probability())
-    largest = max([fit.n for fit in models.fits.values()], default=0)
+    largest = max([fit.distinct_rows for fit in models.fits.values()], default=0)
     auc = exact_auc(scored, ["vintage"], "score", "label", max_values=largest)
     accuracy = (scored.filter(F.col("score").isNotNull())
                 .groupBy("vintage")

@@ -140,7 +140,8 @@ def payment_auc(df: DataFrame, group_cols: list[str], payment: LogisticModels) -
 
 
 def _largest_fit(models: LogisticModels) -> int:
-    return max([fit.n for fit in models.fits.values()], default=0)
+    """A bound on any group's distinct scores: its distinct training rows."""
+    return max([fit.distinct_rows for fit in models.fits.values()], default=0)
 
 
 def payment_class_metrics(df: DataFrame, group_cols: list[str], payment: LogisticModels) -> DataFrame:
