@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.draws import key_uniform, row_uniform, stored_row_uniform
+from farelens.session import shared_dir
 
 
 def _draw(seed: int, key: str | None, stored: bool):
@@ -51,6 +52,7 @@ def random_split(df: DataFrame, weights: dict[str, float], seed: int,
     """
     sided = assign_sides(df, weights, seed, key=key, side_column="_side", stored=stored)
     if key is None and not stored:
+        shared_dir(df.sparkSession)  # makes sure the checkpoint folder is set
         sided = sided.checkpoint(eager=True)
     return {name: sided.filter(F.col("_side") == name).drop("_side") for name in weights}
 

@@ -228,3 +228,13 @@ def test_formulas(spark):
     fit = logistic_model(spark.createDataFrame(rows, "x double, payment_type int"),
                          "payment_type ~ x", positive=2, negative=1).fits[()]
     assert math.isclose(fit.estimate[1], 2 * math.log(3), abs_tol=1e-9) and fit.n == 8
+
+
+def test_random_split_without_key_is_pinned(spark):
+    from farelens.operators.sampling import random_split
+    df = spark.range(2000).selectExpr("id * 2 AS x").repartition(7)
+    sides = random_split(df, {"a": 0.3, "b": 0.7}, seed=5)
+    a = sorted(r.x for r in sides["a"].collect())
+    assert a == sorted(r.x for r in sides["a"].collect())
+    assert len(a) + sides["b"].count() == 2000
+    assert not set(a) & {r.x for r in sides["b"].collect()}
