@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from farelens.functions.predicates import DISTANCE_MODEL, SCATTER
 from farelens.operators import profiling
 from farelens.operators.cleaning import drop_incomplete_rows, project_columns
-from farelens.operators.sampling import random_split
+from farelens.functions.predicates import all_present
+from farelens.operators.sampling import assign_sides, random_split
 from farelens.plans.study import CORR_COLUMNS, study_report
 from farelens.sources.layouts import FLEET_TABLES, STUDY_COLUMNS
 from farelens.sources.tables import read_table
@@ -69,20 +70,19 @@ class StudyResult:
 def run_trip_study(spark: SparkSession, trips: DataFrame, fleet: str, evaluate_linear: bool = True,
                    training_share: float = 0.1, seed: int = 1111) -> StudyResult:
     """Run the study on one fleet's raw trips, as read from its files."""
-    trips = trips.select(F.lit(fleet).alias("fleet"), *STUDY_COLUMNS, "_metadata")
-    sides = random_split(trips, {"training": training_share, "test": 1.0 - training_share}, seed,
-                         stored=True)
-    sides = {name: side.drop("_metadata") for name, side in sides.items()}
-    trips = trips.drop("_metadata")
+    trips = trips.select(F.lit(fleet).alias("fleet"), *STUDY_COLUMNS)
+    weights = {"training": training_share, "test": 1.0 - training_share}
+    sides = random_split(trips, weights, seed, stored=True)
     training = drop_incomplete_rows(project_columns(sides["training"], ["fleet", *STUDY_COLUMNS]),
                                     STUDY_COLUMNS)
     test = drop_incomplete_rows(project_columns(sides["test"], ["fleet", *STUDY_COLUMNS]), STUDY_COLUMNS)
-    sizes = (sides["training"].select(F.lit("training_rows").alias("metric"))
-             .unionByName(sides["test"].select(F.lit("test_rows").alias("metric")))
-             .unionByName(training.select(F.lit("training_complete").alias("metric")))
-             .unionByName(test.select(F.lit("test_complete").alias("metric")))
-             .groupBy("metric").agg(F.count(F.lit(1)).cast("double").alias("value"))
-             .select(F.lit(fleet).alias("fleet"), F.lit("split").alias("model"), "metric", "value"))
+    complete = all_present(STUDY_COLUMNS)
+    sized = (assign_sides(trips, weights, seed, side_column="side", stored=True)
+             .groupBy("side").agg(F.count(F.lit(1)).alias("rows"), F.count_if(complete).alias("complete")))
+    sizes = sized.select(F.lit(fleet).alias("fleet"), F.lit("split").alias("model"), F.inline(F.array(
+        F.struct(F.concat("side", F.lit("_rows")).alias("metric"), F.col("rows").cast("double").alias("value")),
+        F.struct(F.concat("side", F.lit("_complete")).alias("metric"),
+                 F.col("complete").cast("double").alias("value")))))
     result = StudyResult(report=None, trips=trips, training_side=sides["training"], training=training)
     stats = ["n", "min", "q1", "median", "mean", "q3", "max"]
     summary = result.summary.select(
