@@ -238,3 +238,14 @@ def test_random_split_without_key_is_pinned(spark):
     assert a == sorted(r.x for r in sides["a"].collect())
     assert len(a) + sides["b"].count() == 2000
     assert not set(a) & {r.x for r in sides["b"].collect()}
+
+
+def test_command_line_lists_and_runs(spark, data_dir, tmp_path, capsys):
+    from farelens.__main__ import main
+    from farelens.jobs import JOBS
+    assert main(["--list"]) == 0
+    assert "for_hire_mix" in capsys.readouterr().out.split()
+    assert len(JOBS) == 47
+    out = str(tmp_path / "mix")
+    assert main(["for_hire_mix", f"{data_dir}/sf0.001", "--save", out, "--show", "0"]) == 0
+    assert spark.read.parquet(out).count() > 0
