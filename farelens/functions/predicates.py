@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _present_sql(name: str) -> str:
+    return f"({_q(name)} IS NOT NULL AND NOT isnan(CAST({_q(name)} AS DOUBLE)))"
+
+
 def present(name: str) -> Column:
     """True when the value is neither null nor NaN (ints are never NaN)."""
-    col = F.col(name)
-    return col.isNotNull() & ~F.isnan(col.cast("double"))
+    return F.expr(_present_sql(name))
 
 
 def all_present(names: list[str]) -> Column:
-    """True when every named column is neither null nor NaN."""
-    return reduce(lambda a, b: a & b, [present(n) for n in names])
+    """True when every named column is neither null nor NaN.
+
+    Built as one SQL expression: one call to the JVM however many columns.
+    """
+    return F.expr(" AND ".join(_present_sql(n) for n in names))
 
 
 def valid_value(name: str) -> Column:
     """The value when it is neither null nor NaN, else null; for aggregates."""
-    return F.when(present(name), F.col(name))
+    return F.expr(f"CASE WHEN {_present_sql(name)} THEN {_q(name)} END")
 
 
 def open_range(name: str, low: float, high: float) -> Column:
     """``low < value < high``; both bounds strict, unlike ``between``."""
-    col = F.col(name)
-    return (col > F.lit(low)) & (col < F.lit(high))
+    return F.expr(f"({_q(name)} > {low!r} AND {_q(name)} < {high!r})")
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class OutlierPreset:
     bounds: tuple[tuple[str, float, float], ...]
 
     def predicate(self) -> Column:
-        return reduce(lambda a, b: a & b, [open_range(c, lo, hi) for c, lo, hi in self.bounds])
+        return F.expr(" AND ".join(f"({_q(c)} > {lo!r} AND {_q(c)} < {hi!r})" for c, lo, hi in self.bounds))
 
 
 # The study's outlier presets; every bound is strict.

@@ -125,18 +125,33 @@ def _step_aggregates(features: list[str], label: str) -> list[Column]:
     return aggs
 
 
-def _coefficient_lookup(state: dict[tuple, dict], group_cols: list[str]) -> Column:
+def _sql_double(value: float) -> str:
+    """A double literal that parses back to exactly ``value``."""
+    return f"{float(value)!r}D"
+
+
+def _sql_value(value, dtype: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {dtype})"
+    if isinstance(value, str):
+        return "CAST('" + value.replace("\\", "\\\\").replace("'", "\\'") + f"' AS {dtype})"
+    return f"CAST({value!r} AS {dtype})"
+
+
+def _coefficient_lookup(state: dict[tuple, dict], group_cols: list[tuple[str, str]]) -> Column:
     """Each row's current coefficients, from a map of group key to array.
 
     The map is a constant that the optimizer folds into one literal; Spark
     hands such literals to generated code as shared objects, so the compiled
-    code of a Newton step is reused by the next one.
+    code of a Newton step is reused by the next one. It is written as one
+    SQL expression, a single call to the JVM per step.
     """
     entries = []
     for key, st in state.items():
-        key_col = F.struct(*[F.lit(v).cast(t).alias(c) for v, (c, t) in zip(key, group_cols)])
-        entries += [key_col, F.array(*[F.lit(float(b)) for b in st["beta"]])]
-    return F.element_at(F.create_map(*entries), F.col("_gk"))
+        fields = ", ".join(f"'{c}', {_sql_value(v, t)}" for v, (c, t) in zip(key, group_cols))
+        coefs = ", ".join(_sql_double(b) for b in st["beta"])
+        entries.append(f"named_struct({fields}), array({coefs})")
+    return F.expr(f"element_at(map({', '.join(entries)}), _gk)")
 
 
 def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: list[str],
