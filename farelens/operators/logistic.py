@@ -27,6 +27,8 @@ WEIGHT = "_w"
 # Folded rows per partition during the Newton steps: enough work per task to
 # outweigh task overheads, few enough that a large folded table stays spread.
 ROWS_PER_PARTITION = 500_000
+# Mean log-likelihood per row above which the fit is taken as separated.
+SEPARATED_LOGLIK = 1e-9
 
 
 @dataclass
@@ -206,6 +208,11 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
                 if ll is None or not np.isfinite(ll):
                     done.append((key, None, it))
                     continue
+                if ll > -SEPARATED_LOGLIK * models.fits[key].n:
+                    # every row is fitted with near certainty: the classes are
+                    # separated and the likelihood has no maximum
+                    done.append((key, None, it))
+                    continue
                 if ll < st["best_ll"] - 1e-12 * abs(st["best_ll"]):
                     # the full step overshot: retreat halfway towards the last good point
                     st["beta"] = (st["beta"] + st["best"]) / 2.0
