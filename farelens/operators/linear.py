@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.predicates import all_present
-from farelens.operators.grouping import key_of, per_group
+from farelens.operators.grouping import key_of, linear_sql, per_group_sql, sql_quote
 from farelens.operators.tdist import t_two_sided_p
 
 _SINGULAR = 1e-12
@@ -55,17 +55,11 @@ class LinearModels:
     def prediction(self) -> Column:
         """``b0 + sum(b_i * x_i)`` under each row's group; null when a feature is
         null or NaN, or when the group has no unique fit."""
-        values = {}
-        for key, fit in self.fits.items():
-            coef = fit.coefficients()
-            if coef is None:
-                continue
-            expr = F.lit(coef[0])
-            for b, name in zip(coef[1:], self.features):
-                expr = expr + F.lit(b) * F.col(name).cast("double")
-            values[key] = expr
-        pred = per_group(self.group_cols, values)
-        return F.when(all_present(self.features), pred).cast("double")
+        values = {key: linear_sql(fit.coefficients(), self.features)
+                  for key, fit in self.fits.items() if fit.coefficients() is not None}
+        present = " AND ".join(f"({sql_quote(f)} IS NOT NULL AND NOT isnan(CAST({sql_quote(f)} AS DOUBLE)))"
+                               for f in self.features)
+        return F.expr(f"CAST(CASE WHEN {present} THEN {per_group_sql(self.group_cols, values)} END AS DOUBLE)")
 
     def coefficient_rows(self) -> list[tuple]:
         rows = []

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.predicates import all_present
-from farelens.operators.grouping import key_of, per_group
+from farelens.operators.grouping import key_of, linear_sql, per_group_sql, sql_quote
 
 WEIGHT = "_w"
 # Folded rows per partition during the Newton steps: enough work per task to
@@ -62,15 +62,11 @@ class LogisticModels:
 
     def linear_predictor(self) -> Column:
         """Log-odds under each row's group; null without a fit or a feature."""
-        values = {}
-        for key, fit in self.fits.items():
-            if fit.estimate is None:
-                continue
-            expr = F.lit(fit.estimate[0])
-            for b, name in zip(fit.estimate[1:], self.features):
-                expr = expr + F.lit(b) * F.col(name).cast("double")
-            values[key] = expr
-        return F.when(all_present(self.features), per_group(self.group_cols, values))
+        values = {key: linear_sql(fit.estimate, self.features)
+                  for key, fit in self.fits.items() if fit.estimate is not None}
+        present = " AND ".join(f"({sql_quote(f)} IS NOT NULL AND NOT isnan(CAST({sql_quote(f)} AS DOUBLE)))"
+                               for f in self.features)
+        return F.expr(f"CASE WHEN {present} THEN {per_group_sql(self.group_cols, values)} END")
 
     def probability(self) -> Column:
         """P(label = 1) under each row's group."""
