@@ -31,7 +31,10 @@ def test_drop_incomplete_rows_removes_null_and_nan(spark):
 def test_presets_use_strict_bounds(spark):
     pts = [(0, 1.0), (1, 0.0), (1, 1.0), (9, 99.9), (10, 1.0), (1, 100.0), (None, 1.0)]
     df = spark.createDataFrame(pts, "passenger_count int, trip_distance double")
-    kept = lambda p: sorted(tuple(r) for r in filter_preset(df, p).collect())
+
+    def kept(preset):
+        return sorted(tuple(r) for r in filter_preset(df, preset).collect())
+
     assert kept(SCATTER) == [(1, 1.0), (9, 99.9)]
     assert kept(DISTANCE_MODEL) == [(1, 1.0), (9, 99.9), (10, 1.0)]
     total = spark.createDataFrame([(1, 499.99), (1, 500.0), (0, 10.0)], "passenger_count int, total_amount double")
