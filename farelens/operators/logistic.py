@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.predicates import all_present
-from farelens.operators.grouping import key_of, linear_sql, per_group_sql, sql_quote
+from farelens.operators.grouping import key_of, linear_sql, per_group_sql, sql_literal, sql_quote
 
 WEIGHT = "_w"
 # Folded rows per partition during the Newton steps: enough work per task to
@@ -123,19 +123,6 @@ def _step_aggregates(features: list[str], label: str) -> list[Column]:
     return aggs
 
 
-def _sql_double(value: float) -> str:
-    """A double literal that parses back to exactly ``value``."""
-    return f"{float(value)!r}D"
-
-
-def _sql_value(value, dtype: str) -> str:
-    if value is None:
-        return f"CAST(NULL AS {dtype})"
-    if isinstance(value, str):
-        return "CAST('" + value.replace("\\", "\\\\").replace("'", "\\'") + f"' AS {dtype})"
-    return f"CAST({value!r} AS {dtype})"
-
-
 def _coefficient_lookup(state: dict[tuple, dict], group_cols: list[tuple[str, str]]) -> Column:
     """Each row's current coefficients, from a map of group key to array.
 
@@ -146,8 +133,8 @@ def _coefficient_lookup(state: dict[tuple, dict], group_cols: list[tuple[str, st
     """
     entries = []
     for key, st in state.items():
-        fields = ", ".join(f"'{c}', {_sql_value(v, t)}" for v, (c, t) in zip(key, group_cols))
-        coefs = ", ".join(_sql_double(b) for b in st["beta"])
+        fields = ", ".join(f"'{c}', CAST({sql_literal(v)} AS {t})" for v, (c, t) in zip(key, group_cols))
+        coefs = ", ".join(sql_literal(float(b)) for b in st["beta"])
         entries.append(f"named_struct({fields}), array({coefs})")
     return F.expr(f"element_at(map({', '.join(entries)}), _gk)")
 
