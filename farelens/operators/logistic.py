@@ -12,6 +12,7 @@ and all groups share the same jobs.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 
@@ -41,6 +42,16 @@ class LogisticFit:
     iterations: int = 0
     distinct_rows: int = 0
     steps: list = field(default_factory=list)
+    std_error: list | None = None
+
+    def wald(self) -> tuple[list, list, list]:
+        """Standard errors, z values and two-sided normal p-values per term."""
+        if self.estimate is None or self.std_error is None:
+            none = [None] * (len(self.estimate) if self.estimate else 0)
+            return none, none, none
+        z = [e / s if s > 0 else None for e, s in zip(self.estimate, self.std_error)]
+        p = [math.erfc(abs(v) / math.sqrt(2.0)) if v is not None else None for v in z]
+        return self.std_error, z, p
 
     @property
     def n(self) -> int:
@@ -72,19 +83,28 @@ class LogisticModels:
         """P(label = 1) under each row's group."""
         return sigmoid(self.linear_predictor()).cast("double")
 
-    def coefficient_rows(self) -> list[tuple]:
+    def coefficient_rows(self, with_errors: bool = False) -> list[tuple]:
         rows = []
         for key, fit in self.fits.items():
+            se, z, p = fit.wald()
             for i, term in enumerate(self.terms):
                 est = None if fit.estimate is None else fit.estimate[i]
-                rows.append((*key, term, est, fit.n))
+                if with_errors:
+                    extra = (None, None, None) if fit.estimate is None else (se[i], z[i], p[i])
+                    rows.append((*key, term, est, *extra, fit.n))
+                else:
+                    rows.append((*key, term, est, fit.n))
         return rows
 
-    def coefficients(self, spark: SparkSession, group_types: dict[str, str]) -> DataFrame:
-        """One row per (group, term): log-odds estimate and rows used."""
+    def coefficients(self, spark: SparkSession, group_types: dict[str, str],
+                     with_errors: bool = False) -> DataFrame:
+        """One row per (group, term): log-odds estimate and rows used; with
+        ``with_errors`` also the Wald standard error, z value and p-value from
+        the inverse Fisher information at the maximum."""
+        errors = ["std_error double", "z_value double", "p_value double"] if with_errors else []
         ddl = ", ".join([f"{c} {group_types[c]}" for c in self.group_cols]
-                        + ["term string", "estimate double", "n bigint"])
-        return spark.createDataFrame(self.coefficient_rows(), ddl)
+                        + ["term string", "estimate double", *errors, "n bigint"])
+        return spark.createDataFrame(self.coefficient_rows(with_errors), ddl)
 
 
 def sigmoid(eta: Column) -> Column:
@@ -215,6 +235,7 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
                     done.append((key, None, it))
                     continue
                 st["beta"] = st["beta"] + delta
+                st["hess"] = hess
                 st.setdefault("steps", []).append(float(np.max(np.abs(delta))))
                 # Newton converges quadratically: once a step is this small, the
                 # error left after taking it is of the order of its square.
@@ -223,6 +244,10 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
             for key, beta, it_done in done:
                 fit = models.fits[key]
                 fit.estimate = None if beta is None else [float(b) for b in beta]
+                if beta is not None and "hess" in state[key]:
+                    # Fisher information at the last Newton point, a step of
+                    # under tol from the maximum
+                    fit.std_error = [float(v) for v in np.sqrt(np.diag(np.linalg.inv(state[key]["hess"])))]
                 fit.iterations = it_done
                 fit.steps = state[key].get("steps", [])
                 state.pop(key)

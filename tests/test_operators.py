@@ -252,3 +252,16 @@ def test_command_line_lists_and_runs(spark, data_dir, tmp_path, capsys):
     out = str(tmp_path / "mix")
     assert main(["for_hire_mix", f"{data_dir}/sf0.001", "--save", out, "--show", "0"]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_logistic_wald_errors_closed_form(spark):
+    rows = [("g", 0.0, y) for y in (0, 0, 0, 1)] + [("g", 1.0, y) for y in (0, 1, 1, 1)]
+    models = fit_logistic(spark.createDataFrame(rows, "g string, x double, label int"), ["g"], "label", ["x"])
+    se, z, p = models.fits[("g",)].wald()
+    # log-odds standard errors of a 2x2 table: sqrt of the summed reciprocal cell counts
+    assert math.isclose(se[0], math.sqrt(1 / 1 + 1 / 3), rel_tol=1e-6)
+    assert math.isclose(se[1], math.sqrt(1 / 1 + 1 / 3 + 1 / 3 + 1 / 1), rel_tol=1e-6)
+    assert math.isclose(p[1], math.erfc(abs(2 * math.log(3) / se[1]) / math.sqrt(2)), rel_tol=1e-9)
+    table = models.coefficients(spark, {"g": "string"}, with_errors=True)
+    assert table.columns == ["g", "term", "estimate", "std_error", "z_value", "p_value", "n"]
+    assert models.coefficients(spark, {"g": "string"}).columns == ["g", "term", "estimate", "n"]
