@@ -200,3 +200,11 @@ def test_stored_row_split_ignores_file_splitting(spark, sf001):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert_same_rows(after, before)
+
+
+def test_csv_inference_keeps_text_markers_as_strings(spark, tmp_path):
+    # made-up file: a numeric column with a literal NA marker and an all-empty column
+    path = tmp_path / "drift.csv"
+    path.write_text("ID,trip_distance,note\n1,2.5,\n2,NA,\n")
+    inferred = dict(read_csv(spark, str(path)).dtypes)
+    assert inferred["ID"] == "int" and inferred["trip_distance"] == "string" and inferred["note"] == "string"
