@@ -22,7 +22,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     the rows over that many partitions (a shuffle); leave it unset to keep
     Spark's own file splits.
     """
-    reader = spark.read.option("header", True).option("enforceSchema", False)
+    reader = (spark.read.option("header", True).option("enforceSchema", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -39,8 +40,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     Each task writes its own headed part file, so the export scales with the
     cluster. ``single_file`` funnels every row through one task and should be
     kept for small outputs that a person will open.
+
+    Spaces around values are written as they are: Spark's CSV writer trims
+    them by default, which would merge raw codes such as 'CRD ' and 'CRD'.
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path

@@ -208,3 +208,16 @@ def test_csv_inference_keeps_text_markers_as_strings(spark, tmp_path):
     path.write_text("ID,trip_distance,note\n1,2.5,\n2,NA,\n")
     inferred = dict(read_csv(spark, str(path)).dtypes)
     assert inferred["ID"] == "int" and inferred["trip_distance"] == "string" and inferred["note"] == "string"
+
+
+def test_every_layout_round_trips_through_csv(spark, data_dir, tmp_path):
+    from farelens.sources.layouts import FOR_HIRE, TRIP_LAYOUTS
+    from farelens.sources.tables import read_table
+    root = f"{data_dir}/sf0.001"
+    for layout in [*TRIP_LAYOUTS, FOR_HIRE]:
+        df = read_table(spark, root, layout.table)
+        keep = [c for c, t in df.dtypes if t != "timestamp"]
+        df = df.select(*keep)
+        path = write_csv(df, str(tmp_path / layout.table))
+        back = read_csv(spark, path, schema=df.schema)
+        assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()])
