@@ -5,9 +5,10 @@ functions, the minimum over the set on an exponential scale. Documents that agre
 in a band of registers are compared: first by the likelihood of a high similarity
 given both sketches, then on the full sets. Documents with equal sets are one
 class from the start. Within a bucket every class is compared with its most
-popular member; only classes that this leaves in different components are then
-compared with the others, so a large group of copies takes a number of
-comparisons in proportion to its size.
+popular member, then, if that leaves them in different components, with a drawn
+one. Classes that are still apart are compared with those that share some of their
+rarest shingles, which finds every link that is left. So neither a large group of
+copies nor a passage that many documents share leads to comparing all with all.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.llm.components import connected_components
@@ -133,13 +134,39 @@ def _wanted_sets(rows: DataFrame, key: str, text: str, wanted: DataFrame) -> Dat
             block = block.filter(pa.array((sent.value[spot // 63] >> (spot % 63)) & 1 == 1))
             if block.num_rows:
                 sets = _shingle_sets(block.column("text"))
-                shingles = pa.array([s.tobytes() for s in sets], pa.binary())
+                shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([block.column("mark"), *map(pa.array, _set_keys(sets)[:2]), shingles], names=["mark", "hi", "lo", "shingles"])
 
-    read = rows.select(F.col(text).alias("text"), F.xxhash64(key, F.xxhash64(text)).alias("mark")).mapInArrow(run, "mark long, hi long, lo long, shingles binary")
+    read = rows.select(F.col(text).alias("text"), F.xxhash64(key, F.xxhash64(text)).alias("mark")).mapInArrow(run, "mark long, hi long, lo long, shingles array<long>")
     return read.select(_name(), "mark", "shingles").join(wanted.hint("merge"), ["set", "mark"], "left_semi").drop("mark").dropDuplicates(["set"])
 
 
+def _full_sets(rows: DataFrame, key: str, text: str, sets: DataFrame, classes: DataFrame) -> DataFrame:
+    marks = classes.select("set", F.xxhash64("lowest.key", "lowest.text_hash").alias("mark"))
+    return _wanted_sets(rows, key, text, sets.distinct().join(marks, "set"))
+
+
+def _sharing_rare(sets: DataFrame, apart: DataFrame) -> DataFrame:
+    """Pairs of an ``apart`` class (``set``) and another component's class that can be linked, and no link left out.
+
+    ``sets`` holds ``set``, ``component`` and ``shingles``. Ordered by rarity, two
+    sets as similar as MIN_PERCENT share one of the first shingles of each, as many
+    as may be missing from the other and one more.
+    """
+    each = sets.select("set", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"), "shingle", "left")
+    # A shingle that no other set holds takes a place among the first ones but meets nothing.
+    by_set = Window.partitionBy("set")
+    counted = counted.withColumn("place", F.row_number().over(by_set.orderBy(F.coalesce("uses", F.lit(1)), "shingle")))
+    counted = counted.withColumn("own", F.count("*").over(by_set) - F.count("uses").over(by_set))
+    first = counted.where(f"uses is not null and place <= n - ceil({MIN_PERCENT} * n / 100) + 1").select("set", "component", "shingle", "n", "own")
+    seekers = first.join(apart.select("set").distinct(), "set", "left_semi").toDF("other", "other_component", "shingle", "other_n", "other_own")
+    # What only one of two sets holds limits how similar they can be.
+    common = "least(n - own, other_n - other_own)"
+    possible = f"100 * {common} >= {MIN_PERCENT} * ({common} + own + other_own)"
+    return first.join(seekers, "shingle").where(f"component != other_component and {possible}")
+
+
 def _name() -> Column:
     return F.struct("hi", "lo").alias("set")
 
@@ -147,15 +174,14 @@ def _name() -> Column:
 def _confirm(rows: DataFrame, key: str, text: str, pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     pairs = _estimate(pairs, classes).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(classes.select("set", F.xxhash64("lowest.key", "lowest.text_hash").alias("mark")), "set")
-    sets = _wanted_sets(rows, key, text, wanted)
+    sets = _full_sets(rows, key, text, pairs.select(F.explode(F.array("a", "b")).alias("set")), classes)
     both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                a, b = a.values.to_numpy(), b.values.to_numpy()
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * shared >= MIN_PERCENT * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -196,17 +222,29 @@ def near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = _confirm(rows, key, text, first, classes).checkpoint()
     found = connected_components(links)
 
-    # Classes that are still apart from their bucket's leader are compared with all its members.
-    component = F.coalesce("component", "set")
-    placed = led.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", component)
-    heads = placed.where("set = leader").select("band", F.col("component").alias("main"))
-    apart = placed.join(heads, "band").where("component != main").select("band", F.col("set").alias("other"), F.col("component").alias("own"))
-    rest = placed.join(apart, "band").where("component != own and set != leader").select(*_ordered(F.col("set"), F.col("other"))).distinct()
-    rest = rest.join(first, ["a", "b"], "left_anti").checkpoint()
-    if not rest.isEmpty():
+    # Classes still apart from their bucket's leader meet another member of its component, drawn
+    # for each bucket, and those that are apart even then meet all members that share rare shingles.
+    component, tried = F.coalesce("component", "set"), first
+    for drawn in (True, False):
+        placed = led.join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", component)
+        heads = placed.where("set = leader").select("band", F.col("component").alias("main"))
+        placed = placed.join(heads, "band").select("band", "set", "component", "main").checkpoint()
+        apart = placed.where("component != main").select("band", F.col("set").alias("other"), F.col("component").alias("own"))
+        if drawn:
+            lot = F.max(F.struct(F.xxhash64("band", "set"), "set")).getField("set").alias("set")
+            met = placed.where("component = main").groupBy("band").agg(lot).join(apart, "band")
+        else:
+            mixed = placed.join(apart.select("band").distinct(), "band", "left_semi").select("set", "component").distinct()
+            full = _full_sets(rows, key, text, mixed.select("set"), classes).join(mixed, "set").checkpoint()
+            met = _sharing_rare(full, apart.select(F.col("other").alias("set")))
+        rest = met.select(*_ordered(F.col("set"), F.col("other"))).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+        if rest.isEmpty():
+            continue
+        tried = tried.union(rest)
         more = _confirm(rows, key, text, rest, classes).checkpoint()
         if not more.isEmpty():
-            found = connected_components(links.union(more))
+            links = links.union(more)
+            found = connected_components(links)
 
     grouped = classes.select("set", "lowest").join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", component)
     heads = grouped.groupBy("component").agg(F.min("lowest").alias("head"))
