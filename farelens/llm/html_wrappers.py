@@ -97,13 +97,19 @@ def as_wrapper(node: Node) -> dict | None:
         return {"l": TEXT, "t": text, "n": len(text)} if text else None
     items: list[dict] = []
     for item in filter(None, map(as_wrapper, node[1])):
-        if items and items[-1]["l"] == item["l"]:
+        if items and items[-1]["l"] == item["l"] and _alike(items[-1], item):
             items[-1] = merge(items[-1], item) | {"r": 1}
         else:
             items.append(item)
     return {"l": node[0], "c": items, "n": sum(i["n"] for i in items)}
 
 
+def _alike(a: dict, b: dict) -> bool:
+    """Whether neighbours of one label can be repeats of one element: their contents have a kind of item in common."""
+    inner = [{i["l"] for i in item.get("c", [])} for item in (a, b)]
+    return not all(inner) or not inner[0].isdisjoint(inner[1])
+
+
 def merge(a: dict, b: dict) -> dict:
     """The narrowest expression in reach that fits what either of two alike ones fits."""
     merged = {"l": a["l"], "n": a["n"] + b["n"]}
