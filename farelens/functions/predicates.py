@@ -33,9 +33,14 @@ def valid_value(name: str) -> Column:
     return F.expr(f"CASE WHEN {_present_sql(name)} THEN {_q(name)} END")
 
 
+def _between_sql(name: str, low: float, high: float) -> str:
+    """Strict bounds as SQL; written as text and cast, so that infinite ones hold too."""
+    return f"({_q(name)} > double('{float(low)!r}') AND {_q(name)} < double('{float(high)!r}'))"
+
+
 def open_range(name: str, low: float, high: float) -> Column:
     """``low < value < high``; both bounds strict, unlike ``between``."""
-    return F.expr(f"({_q(name)} > {low!r} AND {_q(name)} < {high!r})")
+    return F.expr(_between_sql(name, low, high))
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,7 @@ class OutlierPreset:
     bounds: tuple[tuple[str, float, float], ...]
 
     def predicate(self) -> Column:
-        return F.expr(" AND ".join(f"({_q(c)} > {lo!r} AND {_q(c)} < {hi!r})" for c, lo, hi in self.bounds))
+        return F.expr(" AND ".join(_between_sql(c, lo, hi) for c, lo, hi in self.bounds))
 
 
 # The study's outlier presets; every bound is strict.

@@ -159,6 +159,10 @@ def _coefficient_lookup(state: dict[tuple, dict], group_cols: list[tuple[str, st
     return F.expr(f"element_at(map({', '.join(entries)}), _gk)")
 
 
+class ConvergenceError(RuntimeError):
+    """The iterations neither reached a maximum nor showed that there is none."""
+
+
 def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: list[str],
                  max_iter: int = 100, tol: float = 1e-7) -> LogisticModels:
     """Maximum-likelihood logistic fits of a 0/1 ``label`` per group.
@@ -166,7 +170,7 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
     Rows with a null label or a null or NaN feature are left out. A group's
     estimate is None when the maximum does not exist: a class is empty, the
     features are collinear, or the classes are separated so the iterations
-    diverge.
+    diverge. A fit still moving after ``max_iter`` steps raises ConvergenceError.
     """
     group_cols = list(group_cols)
     k = len(features) + 1
@@ -228,7 +232,8 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
                 for i, j in combinations_with_replacement(range(k), 2):
                     hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
                 try:
-                    if np.linalg.cond(hess) > 1e14:
+                    size = np.sqrt(np.diag(hess))  # features may differ widely in scale
+                    if not (size > 0).all() or np.linalg.cond(hess / np.outer(size, size)) > 1e14:
                         raise np.linalg.LinAlgError("singular")
                     delta = np.linalg.solve(hess, grad)
                 except np.linalg.LinAlgError:
@@ -251,9 +256,8 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
                 fit.iterations = it_done
                 fit.steps = state[key].get("steps", [])
                 state.pop(key)
-        for key in state:  # no convergence: the maximum does not exist
-            models.fits[key].estimate = None
-            models.fits[key].iterations = max_iter
+        if state:
+            raise ConvergenceError(f"no logistic fit of {sorted(map(str, state))} within {max_iter} steps")
     finally:
         cached.unpersist()
     return models

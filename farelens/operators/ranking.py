@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # Distinct values ranked by one window task; groups with more get more buckets.
 VALUES_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
 # Bucket bounds (groups x buckets doubles) up to this many values are broadcast.
 MAX_BROADCAST_BOUNDS = 4_000_000
 
@@ -33,7 +32,7 @@ def bucket_count(values: DataFrame, group_cols: list[str], max_values: int | Non
     if max_values is None:
         max_values = (values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_d"))
                       .agg(F.max("_d")).collect()[0][0]) or 0
-    return max(1, min(MAX_BUCKETS, -(-int(max_values) // VALUES_PER_BUCKET)))
+    return max(1, -(-int(max_values) // VALUES_PER_BUCKET))
 
 
 def prefix_sums(values: DataFrame, group_cols: list[str], order_col: str, weight_cols: list[str],

@@ -8,27 +8,20 @@ from pyspark.sql import functions as F
 from farelens.sources.csv import read_csv, write_csv
 
 
-# Exports up to this many rows go to one headed CSV file; larger ones are
-# written by every task in parallel, one headed part file each.
-SINGLE_FILE_MAX_ROWS = 1_000_000
-
-
 class ExportCheckError(RuntimeError):
     """The exported rows per vintage differ from the rows that were scored."""
 
 
 def export_predictions(spark: SparkSession, predictions: DataFrame, scoring: DataFrame,
-                       path: str, ddl: str, single_file: bool | None = None) -> DataFrame:
+                       path: str, ddl: str, single_file: bool = False) -> DataFrame:
     """Write headed CSV under ``path`` (replacing it), check rows per vintage
     against the scoring input, and return the exported rows typed by ``ddl``.
 
-    ``single_file`` defaults to one file when the scoring input has at most
-    SINGLE_FILE_MAX_ROWS rows.
+    Every task writes headed part files of its own. ``single_file`` asks for one
+    file instead, which a single task then writes.
     """
     expected = {r["vintage"]: r["n"] for r in
                 scoring.groupBy("vintage").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if single_file is None:
-        single_file = sum(expected.values()) <= SINGLE_FILE_MAX_ROWS
     write_csv(predictions, path, single_file=single_file)
     exported = read_csv(spark, path, schema=ddl)
     written = {r["vintage"]: r["n"] for r in

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farelens.functions.predicates import DISTANCE_MODEL, PRESETS, SCATTER
 from farelens.operators import profiling
 from farelens.operators.sampling import assign_sides, preview_rows
-from farelens.plans.fleets import fleet_trips
+from farelens.plans.fleets import every_fleet, fleet_trips
 from farelens.operators.metrics import class_metrics
 from farelens.plans.study_models import (LINEAR_SPECS, PAYMENT_FORMULA, StudyModels,
                                          evaluation_counts, fit_payment, fit_study_models,
@@ -47,7 +47,8 @@ def outlier_preset_counts(spark: SparkSession, root: str) -> DataFrame:
                         F.col(f"_{p.name}").alias("kept"),
                         (F.col("complete") - F.col(f"_{p.name}")).alias("dropped"))
                for p in PRESETS]
-    return wide.select("fleet", F.inline(F.array(*structs)))
+    counts = wide.select("fleet", F.inline(F.array(*structs)))
+    return every_fleet(counts, {"preset": [p.name for p in PRESETS]}, zero=("complete", "kept", "dropped"))
 
 
 def scatter_points(spark: SparkSession, root: str) -> DataFrame:
@@ -59,14 +60,18 @@ def scatter_points(spark: SparkSession, root: str) -> DataFrame:
 def trip_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson matrix of passengers, distance and total over complete trips."""
     df = fleet_trips(spark, root, complete=True)
-    return profiling.correlation_matrix(df, GROUP, CORR_COLUMNS)
+    return every_fleet(profiling.correlation_matrix(df, GROUP, CORR_COLUMNS),
+                       {"col_a": CORR_COLUMNS, "col_b": CORR_COLUMNS})
 
 
 def _linear_fit(spark: SparkSession, root: str, name: str) -> DataFrame:
     target, feature, preset = LINEAR_SPECS[name]
     df = fleet_trips(spark, root, complete=True)
     models = fit_trimmed_linear(df, GROUP, {name: (target, feature, preset)})[name]
-    return models.coefficients(spark, {"fleet": "string"})
+    terms = models.coefficients(spark, {"fleet": "string"})
+    # A line through two trips fits exactly and says nothing.
+    terms = terms.withColumn("estimate", F.when(F.col("n") > 2, F.col("estimate")))
+    return every_fleet(terms, {"term": ["intercept", feature]}, zero=("n",))
 
 
 def distance_on_passengers_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -82,13 +87,14 @@ def total_on_passengers_fit(spark: SparkSession, root: str) -> DataFrame:
 def payment_on_total_logit(spark: SparkSession, root: str) -> DataFrame:
     """Log-odds of cash over card payment on total amount, per fleet."""
     models = fit_payment(fleet_trips(spark, root, complete=True), GROUP)
-    return models.coefficients(spark, {"fleet": "string"})
+    return every_fleet(models.coefficients(spark, {"fleet": "string"}), {"term": ["intercept", "total_amount"]}, zero=("n",))
 
 
 def payment_logit_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row report of each fleet's payment classifier."""
     models = fit_payment(fleet_trips(spark, root, complete=True), GROUP)
     counts = logistic_counts(spark, models, GROUP_DDL)
+    counts = every_fleet(counts, zero=("n_type1", "n_type2"))
     return counts.select("fleet", F.lit(PAYMENT_FORMULA).alias("formula"),
                          F.lit(2).alias("positive_class"), "n_type1", "n_type2", "intercept", "slope")
 
@@ -99,14 +105,14 @@ def payment_logit_auc(spark: SparkSession, root: str) -> DataFrame:
     models = fit_payment(df, GROUP)
     counts = logistic_counts(spark, models, GROUP_DDL).select("fleet", "n_type1", "n_type2")
     auc = payment_auc(df, GROUP, models).select("fleet", "auc")
-    return counts.join(auc, "fleet", "left")
+    return every_fleet(counts.join(auc, "fleet", "left"), zero=("n_type1", "n_type2"))
 
 
 def payment_logit_class_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and weighted F1, precision and recall over all complete trips."""
     df = fleet_trips(spark, root, complete=True)
     models = fit_payment(df, GROUP)
-    return payment_class_metrics(df, GROUP, models)
+    return every_fleet(payment_class_metrics(df, GROUP, models), zero=("n",))
 
 
 def payment_logit_confusion(spark: SparkSession, root: str) -> DataFrame:
@@ -126,8 +132,8 @@ def study_linear_rmse(spark: SparkSession, root: str) -> DataFrame:
         [(key[0], name, fit.n) for name, m in linear.items() for key, fit in m.fits.items()],
         "fleet string, model string, n_fit bigint")
     errors = linear_errors(df, GROUP, linear)
-    return fitted.join(errors, ["fleet", "model"], "left").select(
-        "fleet", "model", "n_fit", "n_eval", "rmse")
+    found = errors.join(fitted, ["fleet", "model"], "left").select("fleet", "model", "n_fit", "n_eval", "rmse")
+    return every_fleet(found, {"model": list(LINEAR_SPECS)}, zero=("n_fit", "n_eval"))
 
 
 def study_model_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +207,8 @@ def trimmed_trip_summary(spark: SparkSession, root: str) -> DataFrame:
     """Exact summaries of passengers and distance inside the distance-model bounds."""
     df = fleet_trips(spark, root, complete=True).filter(DISTANCE_MODEL.predicate())
     summary = profiling.numeric_summary(df, GROUP, ["passenger_count", "trip_distance"])
-    return summary.select("fleet", "column_name", "n", "min", "q1", "median", "mean", "q3", "max")
+    summary = summary.select("fleet", "column_name", "n", "min", "q1", "median", "mean", "q3", "max")
+    return every_fleet(summary, {"column_name": ["passenger_count", "trip_distance"]}, zero=("n",))
 
 
 def trip_numeric_summary(spark: SparkSession, root: str) -> DataFrame:

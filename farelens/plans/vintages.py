@@ -113,7 +113,8 @@ def card_tip_profile(spark: SparkSession, root: str) -> DataFrame:
     payment_class = (F.when(F.col("is_card"), "card").when(~F.col("is_card"), "other")
                      .otherwise("missing"))
     tip = valid_value("tip_amount")
-    rate = F.when(F.col("fare_amount") > 0, tip / F.col("fare_amount"))
+    fare = valid_value("fare_amount")
+    rate = F.when(fare > 0, tip / fare)
     return (df.groupBy("fleet", "vintage", payment_class.alias("payment_class"))
             .agg(F.count(F.lit(1)).alias("trips"), F.count_if(tip > 0).alias("tipped"),
                  F.avg(tip).alias("mean_tip"), F.avg(rate).alias("mean_tip_rate")))

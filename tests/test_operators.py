@@ -183,7 +183,9 @@ def test_class_metrics(spark):
 def test_t_distribution_p_values():
     assert math.isclose(t_two_sided_p(2.0, 10), 0.07338803477074011, rel_tol=1e-9)
     assert math.isclose(t_two_sided_p(1.0, 1), 0.5, rel_tol=1e-12)
-    assert math.isclose(t_two_sided_p(3.0, 2e7), math.erfc(3 / math.sqrt(2)), rel_tol=1e-6)
+    # The normal tail and the first term of its expansion in the degrees of freedom.
+    density = math.exp(-4.5) / math.sqrt(2 * math.pi)
+    assert math.isclose(t_two_sided_p(3.0, 2e7), math.erfc(3 / math.sqrt(2)) + 2 * density * 30 / (4 * 2e7), rel_tol=1e-8)
     assert math.isclose(t_two_sided_p(3.0, 9e6), t_two_sided_p(3.0, 2e7), rel_tol=1e-5)
     assert t_two_sided_p(0.0, 5) == 1.0
 
