@@ -42,7 +42,7 @@ ASIDE_NAMES = set(
 )
 ARTICLE_NAMES = set("article articlebody main post entry story".split())
 TEXT = "#text"
-#: Wrappers of one host that a task merges before they meet in a last one.
+#: Tasks that share a host's pages, and that merge its wrappers before they meet in a last one.
 SPREAD = 32
 
 Node = list  # [label, children]; a text is [TEXT, text]
@@ -249,7 +249,10 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
             yield pa.RecordBatch.from_arrays([batch.column("host"), *parts], names=["host", "articles", "constants"])
 
     rules = infer_wrappers(rows).mapInArrow(judge, "host string, articles array<string>, constants array<string>")
-    joined = rows.join(rules, "host", "left").select("row", "html", "articles", "constants")
+    # A host's pages are dealt to SPREAD tasks, each of which gets the host's rules.
+    rules = rules.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("html"), F.lit(SPREAD)).cast("int"))
+    joined = rows.join(rules, ["host", "part"], "left").select("row", "html", "articles", "constants")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
