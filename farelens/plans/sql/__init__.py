@@ -15,4 +15,6 @@ def oracle_queries() -> dict[str, str]:
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):
             out[item.name[:-4]] = item.read_text()
+    # A stream that has read all its files holds the batch job's rows.
+    out["yellow_tip_predictions_stream"] = out["yellow_tip_predictions"]
     return dict(sorted(out.items()))

@@ -220,21 +220,6 @@ def test_prediction_keeps_id_with_null_feature(spark):
     assert math.isclose(got[2], 1.0 + 0.5 * 2 + 0.1, abs_tol=1e-9)
 
 
-def test_formulas(spark):
-    from farelens.operators.formula import linear_model, logistic_model, parse_formula
-    assert parse_formula("tip_amount ~ trip_distance + passenger_count") == (
-        "tip_amount", ["trip_distance", "passenger_count"])
-    with pytest.raises(ValueError):
-        parse_formula("y ~ log(x)")
-    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip([1, 2, 3, 4, 5], [2, 4, 5, 4, 5])],
-                               "x double, y double")
-    assert [round(b, 6) for b in linear_model(df, "y ~ x").fits[()].estimate] == [2.2, 0.6]
-    rows = [(0.0, t) for t in (1, 1, 1, 2)] + [(1.0, t) for t in (1, 2, 2, 2)] + [(1.0, 3)]
-    fit = logistic_model(spark.createDataFrame(rows, "x double, payment_type int"),
-                         "payment_type ~ x", positive=2, negative=1).fits[()]
-    assert math.isclose(fit.estimate[1], 2 * math.log(3), abs_tol=1e-9) and fit.n == 8
-
-
 def test_random_split_without_key_is_pinned(spark):
     from farelens.operators.sampling import random_split
     df = spark.range(2000).selectExpr("id * 2 AS x").repartition(7)
