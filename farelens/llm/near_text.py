@@ -151,20 +151,21 @@ def _sharing_rare(sets: DataFrame, apart: DataFrame) -> DataFrame:
 
     ``sets`` holds ``set``, ``component`` and ``shingles``. Ordered by rarity, two
     sets as similar as MIN_PERCENT share one of the first shingles of each, as many
-    as may be missing from the other and one more.
+    as may be missing from the other and one more. The first one that they share
+    also has enough shingles behind it in both.
     """
     each = sets.select("set", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"), "shingle", "left")
     # A shingle that no other set holds takes a place among the first ones but meets nothing.
-    by_set = Window.partitionBy("set")
-    counted = counted.withColumn("place", F.row_number().over(by_set.orderBy(F.coalesce("uses", F.lit(1)), "shingle")))
-    counted = counted.withColumn("own", F.count("*").over(by_set) - F.count("uses").over(by_set))
-    first = counted.where(f"uses is not null and place <= n - ceil({MIN_PERCENT} * n / 100) + 1").select("set", "component", "shingle", "n", "own")
-    seekers = first.join(apart.select("set").distinct(), "set", "left_semi").toDF("other", "other_component", "shingle", "other_n", "other_own")
-    # What only one of two sets holds limits how similar they can be.
-    common = "least(n - own, other_n - other_own)"
-    possible = f"100 * {common} >= {MIN_PERCENT} * ({common} + own + other_own)"
-    return first.join(seekers, "shingle").where(f"component != other_component and {possible}")
+    rarest = Window.partitionBy("set").orderBy(F.coalesce("uses", F.lit(1)), "shingle")
+    counted = counted.withColumn("place", F.row_number().over(rarest))
+    first = counted.where(f"uses is not null and place <= n - ceil({MIN_PERCENT} * n / 100) + 1")
+    first = first.join(apart.select("set").distinct().withColumn("seeks", F.lit(True)), "set", "left")
+    first = first.select("set", "component", "shingle", "n", "place", F.coalesce("seeks", F.lit(False)).alias("seeks"))
+    seekers = first.where("seeks").drop("seeks").toDF("other", "other_component", "shingle", "other_n", "other_place")
+    common = "(1 + least(n - place, other_n - other_place))"
+    possible = f"100 * {common} >= {MIN_PERCENT} * (n + other_n - {common})"
+    return first.join(seekers, "shingle").where(f"component != other_component and (set < other or not seeks) and {possible}")
 
 
 def _name() -> Column:
