@@ -103,9 +103,11 @@ def vector_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_losses(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document reads like texts of good quality than like the corpus."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    good = labelled_texts(docs, read_table(spark, root, "labels").where("quality = 1"), "quality")
-    share = min(1.0, MAX_TARGET_TEXTS / max(1, good.select("doc_id").count()))
-    target = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * float(1 << 40))
+    good = read_table(spark, root, "labels").where(may_learn() & (F.col("quality") == 1)).select("doc_id").distinct()
+    share = min(1.0, MAX_TARGET_TEXTS / max(1, good.count()))
+    chosen = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * float(1 << 40))
+    # At most about MAX_TARGET_TEXTS keys go to every task, so that no text is shuffled.
+    target = docs.join(F.broadcast(chosen), "doc_id")
     return score_cross_entropy(docs, fit_cross_entropy(docs, target)).drop("text")
 
 
