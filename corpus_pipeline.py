@@ -17,7 +17,7 @@ from farelens.llm.mixing import mix_sources
 from farelens.llm.near_text import near_duplicates
 from farelens.llm.packing import pack_documents
 from farelens.llm.queries import TOXIC_FROM, labelled_texts, may_learn, tokenizer_path
-from farelens.llm.toxicity import fit_toxicity, score_toxicity
+from farelens.llm.toxicity import MAX_TRAINING_TEXTS, fit_toxicity, score_toxicity
 from farelens.session import shared_dir
 from farelens.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that score as toxic."""
-    labelled = labelled_texts(docs, read_table(spark, root, "labels"), "toxic")
+    labelled = labelled_texts(docs, read_table(spark, root, "labels"), "toxic", MAX_TRAINING_TEXTS)
     model = fit_toxicity(labelled.select("text", (F.col("label") == 1).alias("toxic")))
     return score_toxicity(_whole_rows(docs), model).where(F.col("score") < TOXIC_FROM).select("row.*")
 

@@ -15,7 +15,7 @@ from farelens.llm.near_text import near_duplicates
 from farelens.llm.near_vectors import near_vectors
 from farelens.llm.packing import pack_documents
 from farelens.llm.repetition import repetition_rules
-from farelens.llm.toxicity import fit_toxicity, score_toxicity
+from farelens.llm.toxicity import MAX_TRAINING_TEXTS, fit_toxicity, score_toxicity
 from farelens.llm.warc import new_archive_path, read_archives, write_archives
 from farelens.session import shared_dir
 from farelens.sources.tables import read_table
@@ -43,10 +43,15 @@ def may_learn(key: str = "doc_id") -> Column:
     return F.coalesce(_third(F.col(key)) != 1, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """``text`` with a label, for the rows that models may learn from."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
+    """``text`` with a label, for about ``most`` of the labelled rows that models may learn from, chosen by a hash of the key.
+
+    The chosen keys, few by that bound, go to every task, so that no text is shuffled.
+    """
     known = labels.where(may_learn()).where(F.col(column).isNotNull()).groupBy("doc_id").agg(F.max(column).alias("label"))
-    return docs.where(may_learn()).select("doc_id", "text").join(known, "doc_id")
+    share = min(1.0, most / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * float(1 << 40))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def tokenizer_path() -> str:
@@ -62,7 +67,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    labelled = labelled_texts(docs, read_table(spark, root, "labels"), "toxic")
+    labelled = labelled_texts(docs, read_table(spark, root, "labels"), "toxic", MAX_TRAINING_TEXTS)
     model = fit_toxicity(labelled.select("text", (F.col("label") == 1).alias("toxic")))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
@@ -103,11 +108,7 @@ def vector_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_losses(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document reads like texts of good quality than like the corpus."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    good = read_table(spark, root, "labels").where(may_learn() & (F.col("quality") == 1)).select("doc_id").distinct()
-    share = min(1.0, MAX_TARGET_TEXTS / max(1, good.count()))
-    chosen = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * float(1 << 40))
-    # At most about MAX_TARGET_TEXTS keys go to every task, so that no text is shuffled.
-    target = docs.join(F.broadcast(chosen), "doc_id")
+    target = labelled_texts(docs, read_table(spark, root, "labels").where("quality = 1"), "quality", MAX_TARGET_TEXTS)
     return score_cross_entropy(docs, fit_cross_entropy(docs, target)).drop("text")
 
 
