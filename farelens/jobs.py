@@ -9,11 +9,13 @@ JOBS = {
     "complete_study_rows": study.complete_study_rows,
     "outlier_preset_counts": study.outlier_preset_counts,
     "scatter_density": study.scatter_points,
+    "scatter_density_binned": study.scatter_bands,
     "trip_correlations": study.trip_correlations,
     "distance_on_passengers_fit": study.distance_on_passengers_fit,
     "total_on_passengers_fit": study.total_on_passengers_fit,
     "payment_on_total_logit": study.payment_on_total_logit,
     "payment_logit_summary": study.payment_logit_summary,
+    "payment_logit_standard_errors": study.payment_logit_standard_errors,
     "payment_logit_auc": study.payment_logit_auc,
     "payment_logit_class_metrics": study.payment_logit_class_metrics,
     "payment_logit_confusion": study.payment_logit_confusion,
@@ -28,6 +30,7 @@ JOBS = {
     "green_trip_study": trip_study.green_trip_study,
     "yellow_trip_study": trip_study.yellow_trip_study,
     "for_hire_mix": for_hire.for_hire_mix,
+    "zone_market_share": for_hire.zone_market_share,
     "for_hire_mix_sampled": for_hire.for_hire_mix_sampled,
     "provider_shared_crosstab": for_hire.provider_shared_crosstab,
     "label_for_hire_trips": for_hire.label_for_hire_trips,

@@ -145,9 +145,14 @@ def correlation_matrix(df: DataFrame, group_cols: list[str], columns: list[str])
     return _long(wide, group_cols, structs)
 
 
-def scatter_density(df: DataFrame, group_cols: list[str], x: str, y: str) -> DataFrame:
-    """Rows per distinct (x, y) point: the data behind a scatter plot."""
-    return df.groupBy(*group_cols, x, y).agg(F.count(F.lit(1)).alias("n"))
+def scatter_density(df: DataFrame, group_cols: list[str], x: str, y: str, width: float | None = None) -> DataFrame:
+    """Rows per distinct (x, y) point: the data behind a scatter plot.
+
+    With a ``width``, ``y`` is replaced by the lower end of its band of that
+    width, so that the result stops growing once every band has rows.
+    """
+    value = F.col(y) if width is None else F.floor(F.col(y) / width) * F.lit(float(width))
+    return df.groupBy(*group_cols, x, value.alias(y)).agg(F.count(F.lit(1)).alias("n"))
 
 
 _NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")

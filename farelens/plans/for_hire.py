@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.recode import provider_name, shared_ride_label
@@ -12,6 +12,8 @@ from farelens.session import job_path
 from farelens.sources.tables import read_table
 
 FOR_HIRE_TABLE = "fhv_trips"
+#: First second of June and of July 2019, UTC.
+JUNE_2019 = (1559347200, 1561939200)
 
 
 def labelled_rides(df: DataFrame) -> DataFrame:
@@ -80,3 +82,19 @@ def label_for_hire_trips(spark: SparkSession, root: str, output: str | None = No
     labelled = labelled_rides(read_table(spark, root, FOR_HIRE_TABLE))
     labelled.write.mode("overwrite").parquet(path)
     return spark.read.schema(labelled.schema).parquet(path)
+
+
+def zone_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """June 2019 rides per pickup zone and provider, green cabs among them, with each one's share of the zone.
+
+    Rides are counted before zones are formed, so a busy zone is no larger than its providers.
+    """
+    def rides(table: str, pickup: str, provider: Column) -> DataFrame:
+        june = (F.col(pickup) >= F.timestamp_seconds(F.lit(JUNE_2019[0]))) & (F.col(pickup) < F.timestamp_seconds(F.lit(JUNE_2019[1])))
+        return read_table(spark, root, table).where(june).select("PULocationID", provider.alias("provider"))
+
+    both = rides("green_trips", "lpep_pickup_datetime", F.lit("Green cab")).unionByName(
+        rides(FOR_HIRE_TABLE, "pickup_datetime", provider_name("hvfhs_license_num")))
+    counts = both.groupBy("PULocationID", "provider").agg(F.count(F.lit(1)).alias("n"))
+    in_zone = F.sum("n").over(Window.partitionBy("PULocationID"))
+    return counts.withColumn("zone_share", F.col("n") / in_zone)

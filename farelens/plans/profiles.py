@@ -47,8 +47,7 @@ def describe_scoring_sets(spark: SparkSession, root: str) -> DataFrame:
 def scoring_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Rows, rows that will get a null prediction, and repeated IDs per vintage.
 
-    Repeated IDs need a shuffle on ID; it is spread by the ID hash, and each
-    ID carries only its count and its set of vintages.
+    IDs are counted first; vintages are looked up only for those that repeat.
     """
     parts = []
     for fleet, table in SCORING_TABLES.items():
@@ -56,10 +55,8 @@ def scoring_completeness(spark: SparkSession, root: str) -> DataFrame:
         volume = df.groupBy("vintage").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~all_present(SCORING_FEATURES)).alias("incomplete"))
-        repeated = (df.groupBy("ID").agg(F.count(F.lit(1)).alias("_c"),
-                                         F.collect_set("vintage").alias("_vintages"))
-                    .filter(F.col("_c") > 1)
-                    .select(F.explode("_vintages").alias("vintage"))
+        twice = df.groupBy("ID").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1)
+        repeated = (df.select("ID", "vintage").join(twice, "ID", "left_semi").distinct()
                     .groupBy("vintage").agg(F.count(F.lit(1)).alias("repeated_ids")))
         joined = volume.join(repeated, volume["vintage"].eqNullSafe(repeated["vintage"]), "left")
         parts.append(joined.select(F.lit(fleet).alias("fleet"), volume["vintage"].cast("int").alias("vintage"),

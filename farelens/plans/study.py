@@ -57,6 +57,13 @@ def scatter_points(spark: SparkSession, root: str) -> DataFrame:
     return profiling.scatter_density(df, GROUP, "passenger_count", "trip_distance")
 
 
+def scatter_bands(spark: SparkSession, root: str, width: float = 1.0) -> DataFrame:
+    """Complete trips inside the scatter bounds per passengers and distance band of ``width`` miles."""
+    df = fleet_trips(spark, root, complete=True).filter(SCATTER.predicate())
+    bands = profiling.scatter_density(df, GROUP, "passenger_count", "trip_distance", width)
+    return bands.withColumnRenamed("trip_distance", "distance_from")
+
+
 def trip_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson matrix of passengers, distance and total over complete trips."""
     df = fleet_trips(spark, root, complete=True)
@@ -90,6 +97,13 @@ def payment_on_total_logit(spark: SparkSession, root: str) -> DataFrame:
     return every_fleet(models.coefficients(spark, {"fleet": "string"}), {"term": ["intercept", "total_amount"]}, zero=("n",))
 
 
+def payment_logit_standard_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The payment classifier's coefficients with Wald standard errors, z values and p-values, per fleet."""
+    models = fit_payment(fleet_trips(spark, root, complete=True), GROUP)
+    terms = models.coefficients(spark, {"fleet": "string"}, with_errors=True)
+    return every_fleet(terms, {"term": ["intercept", "total_amount"]}, zero=("n",))
+
+
 def payment_logit_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row report of each fleet's payment classifier."""
     models = fit_payment(fleet_trips(spark, root, complete=True), GROUP)

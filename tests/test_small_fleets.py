@@ -31,6 +31,7 @@ def root(spark, sf001, tmp_path_factory):
     (study.distance_on_passengers_fit, 2, ["n"]),
     (study.total_on_passengers_fit, 2, ["n"]),
     (study.payment_on_total_logit, 2, ["n"]),
+    (study.payment_logit_standard_errors, 2, ["n"]),
     (study.payment_logit_summary, 1, ["n_type1", "n_type2"]),
     (study.payment_logit_auc, 1, ["n_type1", "n_type2"]),
     (study.payment_logit_class_metrics, 1, ["n"]),
@@ -67,5 +68,16 @@ def test_logistic_fit_of_tiny_features(spark):
     assert fit.estimate == pytest.approx([-math.log(2), 2e8 * math.log(2)], rel=1e-5)
 
 
+def test_logistic_errors_by_hand(spark):
+    # With one two-valued feature the slope is a log odds ratio; its variance sums the inverse counts.
+    rows = [(0.0, 0)] * 2 + [(0.0, 1)] + [(1.0, 0)] + [(1.0, 1)] * 4
+    models = fit_logistic(spark.createDataFrame(rows, "x double, y int"), [], "y", ["x"])
+    slope = models.coefficients(spark, {}, with_errors=True).where("term = 'x'").first()
+    error = math.sqrt(1 / 2 + 1 + 1 + 1 / 4)
+    assert slope.estimate == pytest.approx(math.log(8), rel=1e-6)
+    assert slope.std_error == pytest.approx(error, rel=1e-5)
+    assert slope.p_value == pytest.approx(math.erfc(math.log(8) / error / math.sqrt(2)), rel=1e-4)
+
+
 def test_open_range_without_an_upper_bound(spark):
     assert spark.range(5).where(open_range("id", 1, math.inf)).count() == 3
