@@ -22,35 +22,42 @@ from farelens.session import shared_dir
 from farelens.sources.tables import read_table
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, so that no column of the documents can clash with an operator's."""
-    return docs.select("text", F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text beside a struct of all other columns, so that none of them can clash with an operator's."""
+    return docs.select("text", F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns in their order."""
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in columns])
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no recognisable language: null texts and those without a letter."""
     model = fit_language(docs.where(may_learn()))
-    return predict_language(_whole_rows(docs), model).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return _restored(predict_language(_apart(docs), model).where(F.col("lang_pred") != UNDETERMINED), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that score as toxic."""
     labelled = labelled_texts(docs, read_table(spark, root, "labels"), "toxic", MAX_TRAINING_TEXTS)
     model = fit_toxicity(labelled.select("text", (F.col("label") == 1).alias("toxic")))
-    return score_toxicity(_whole_rows(docs), model).where(F.col("score") < TOXIC_FROM).select("row.*")
+    return _restored(score_toxicity(_apart(docs), model).where(F.col("score") < TOXIC_FROM), docs.columns)
 
 
 def _marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Whole rows joined with ``marks`` by document and text."""
-    rows = _whole_rows(docs).select("row", F.col("row.doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    marks = marks.withColumnsRenamed({"doc_id": "mark_id", "text_hash": "mark_hash"})
-    return rows.join(marks, F.col("id").eqNullSafe(F.col("mark_id")) & (F.col("hash") == F.col("mark_hash")))
+    """``row`` for every document whose key and text are in ``marks``, beside hashes of both and the marks' other columns."""
+    rows = docs.select(F.xxhash64("doc_id").alias("key_hash"), F.xxhash64("text").alias("text_hash"), F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
+    return rows.join(marks.withColumn("key_hash", F.xxhash64("doc_id")).drop("doc_id"), ["key_hash", "text_hash"])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and of repeated rows one."""
+    """Keep one document of each group of near duplicates, and of repeated rows one.
+
+    Repeated rows are dropped by the columns of the join, so that texts are shuffled once.
+    """
     chosen = near_duplicates(docs).where("chosen").select("doc_id", "text_hash").distinct()
-    return _marked(docs, chosen).dropDuplicates(["id", "hash"]).select("row.*")
+    return _marked(docs, chosen).dropDuplicates(["key_hash", "text_hash"]).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
