@@ -154,14 +154,14 @@ def _sharing_rare(sets: DataFrame, apart: DataFrame) -> DataFrame:
     as may be missing from the other and one more. The first one that they share
     also has enough shingles behind it in both.
     """
-    each = sets.select("set", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    each = sets.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"), "shingle", "left")
     # A shingle that no other set holds takes a place among the first ones but meets nothing.
     rarest = Window.partitionBy("set").orderBy(F.coalesce("uses", F.lit(1)), "shingle")
     counted = counted.withColumn("place", F.row_number().over(rarest))
     first = counted.where(f"uses is not null and place <= n - ceil({MIN_PERCENT} * n / 100) + 1")
-    first = first.join(apart.select("set").distinct().withColumn("seeks", F.lit(True)), "set", "left")
-    first = first.select("set", "component", "shingle", "n", "place", F.coalesce("seeks", F.lit(False)).alias("seeks"))
+    placed = sets.select("set", "component").join(apart.select("set").distinct().withColumn("seeks", F.lit(True)), "set", "left")
+    first = first.join(placed, "set").select("set", "component", "shingle", "n", "place", F.coalesce("seeks", F.lit(False)).alias("seeks"))
     seekers = first.where("seeks").drop("seeks").toDF("other", "other_component", "shingle", "other_n", "other_place")
     common = "(1 + least(n - place, other_n - other_place))"
     possible = f"100 * {common} >= {MIN_PERCENT} * (n + other_n - {common})"
