@@ -21,6 +21,9 @@ from farelens.llm.toxicity import MAX_TRAINING_TEXTS, fit_toxicity, score_toxici
 from farelens.session import shared_dir
 from farelens.sources.tables import read_table
 
+#: Least percentage of all shingles that two documents share if only one of them is to stay.
+COPIES_FROM = 80
+
 
 def _apart(docs: DataFrame) -> DataFrame:
     """The text beside a struct of all other columns, so that none of them can clash with an operator's."""
@@ -56,7 +59,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Repeated rows are dropped by the columns of the join, so that texts are shuffled once.
     """
-    chosen = near_duplicates(docs).where("chosen").select("doc_id", "text_hash").distinct()
+    chosen = near_duplicates(docs, min_percent=COPIES_FROM).where("chosen").select("doc_id", "text_hash").distinct()
     return _marked(docs, chosen).dropDuplicates(["key_hash", "text_hash"]).select("row.*")
 
 

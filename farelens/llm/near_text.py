@@ -13,7 +13,9 @@ copies nor a passage that many documents share leads to comparing all with all.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,10 @@ from farelens.llm.textblocks import LOWER_ASCII, mix, split_words, text_blocks,
 from farelens.session import shared_dir
 
 SHINGLE_WORDS = 5
-#: Least percentage of all shingles of two documents that both must hold.
-MIN_PERCENT = 85
-#: A pair of that similarity agrees in none of the bands once in two million times.
-BANDS, ROWS = 25, 5
-REGISTERS = BANDS * ROWS
+#: Registers of a band.
+ROWS = 5
+#: How often a pair that is just similar enough may agree in none of the bands.
+MAX_MISSED = 5e-7
 #: Register values grow by one where the minimum falls by this factor.
 BASE, RATE = 1.001, 20.0
 #: Natural logarithm of how much likelier a low similarity must be to drop a pair unconfirmed.
@@ -37,7 +38,15 @@ MIN_EVIDENCE = 25.0
 #: Bits of the filter that tells which documents' full sets are wanted; a fuller filter lets more through.
 FILTER_BITS = 1 << 26
 
-_FACTORS = np.random.default_rng(5).integers(0, 2**31, (2, REGISTERS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+def _bands(min_percent: int) -> int:
+    """Bands needed to miss hardly any pair of that similarity."""
+    return math.ceil(math.log(MAX_MISSED) / math.log(1 - (min_percent / 100) ** ROWS))
+
+
+@cache
+def _factors(registers: int) -> np.ndarray:
+    return np.random.default_rng(5).integers(0, 2**31, (2, registers), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -61,36 +70,36 @@ def _set_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return *(np.array(k, np.uint64).view(np.int64) for k in keys), np.array([len(s) for s in sets], np.int64)
 
 
-def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+def _sketches(sets: list[np.ndarray], registers: int) -> np.ndarray:
     """Registers of each set; all 0 for an empty one."""
     sizes = np.array([len(s) for s in sets])
-    found = np.zeros((len(sets), REGISTERS), np.uint16)
+    found, factors = np.zeros((len(sets), registers), np.uint16), _factors(registers)
     if sizes.sum():
         items = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
         starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-        lowest = np.column_stack([np.minimum.reduceat(items * _FACTORS[0, j] + _FACTORS[1, j], starts) for j in range(REGISTERS)])
+        lowest = np.column_stack([np.minimum.reduceat(items * factors[0, j] + factors[1, j], starts) for j in range(registers)])
         spaced = -np.log1p(-(lowest + 0.5) / 2.0**32) / RATE
         found[sizes > 0] = np.clip(np.floor(1 - np.log(spaced) / np.log(BASE)), 0, 65535)
     return found
 
 
-def sketch_documents(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: hashes of its key and text, the size and name (``hi``, ``lo``) of its shingle set, and the registers."""
+def sketch_documents(rows: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """Per row: hashes of its key and text, the size and name (``hi``, ``lo``) of its shingle set, and ``size`` registers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             sets = _shingle_sets(block.column("text"))
-            hi, lo, size = _set_keys(sets)
-            registers = pa.array([r.tobytes() for r in _sketches(sets)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*block.columns[1:], *map(pa.array, (size, hi, lo)), registers], names=["key", "text_hash", "n_shingles", "hi", "lo", "registers"])
+            hi, lo, shingles = _set_keys(sets)
+            registers = pa.array([r.tobytes() for r in _sketches(sets, size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*block.columns[1:], *map(pa.array, (shingles, hi, lo)), registers], names=["key", "text_hash", "n_shingles", "hi", "lo", "registers"])
 
     given = rows.select(F.col(text).alias("text"), F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
     kind = given.schema["key"].dataType.simpleString()
     return given.mapInArrow(run, f"key {kind}, text_hash long, n_shingles long, hi long, lo long, registers binary")
 
 
-def _likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Whether the registers of each pair leave a similarity of MIN_PERCENT possible, by joint likelihood."""
+def _likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, min_percent: int) -> np.ndarray:
+    """Whether the registers of each pair leave a similarity of ``min_percent`` possible, by joint likelihood."""
     above, below = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
     share = (size_a / (size_a + size_b))[:, None]
     most = np.minimum(share / (1 - share), (1 - share) / share)
@@ -98,15 +107,15 @@ def _likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray
     chance = lambda x: np.maximum(-np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE), 1e-12)
     more, less = chance(share - (1 - share) * similar), chance(1 - share - share * similar)
     logs = above * np.log(more) + below * np.log(less) + (a.shape[1] - above - below) * np.log(np.maximum(1 - more - less, 1e-12))
-    enough = np.where(similar >= MIN_PERCENT / 100 - 0.01, logs, -np.inf)
+    enough = np.where(similar >= min_percent / 100 - 0.01, logs, -np.inf)
     return enough.max(axis=1) > logs.max(axis=1) - MIN_EVIDENCE
 
 
-def _estimate(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _estimate(pairs: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
     """Pairs of classes (``a``, ``b``) that can be similar enough by their sizes and sketches."""
     sketch = classes.select("set", "n_shingles", "registers")
     both = pairs.join(sketch.toDF("a", "size_a", "sketch_a"), "a").join(sketch.toDF("b", "size_b", "sketch_b"), "b")
-    both = both.where(f"100 * least(size_a, size_b) >= {MIN_PERCENT} * greatest(size_a, size_b)")
+    both = both.where(f"100 * least(size_a, size_b) >= {min_percent} * greatest(size_a, size_b)")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -114,7 +123,7 @@ def _estimate(pairs: DataFrame, classes: DataFrame) -> DataFrame:
                 batch = whole.slice(start, 2000)
                 a, b = (np.array([np.frombuffer(r, np.uint16) for r in batch.column(c).to_pylist()]) for c in ("sketch_a", "sketch_b"))
                 sizes = [batch.column(c).to_numpy() for c in ("size_a", "size_b")]
-                yield batch.select(["a", "b"]).filter(pa.array(_likely(a, b, *sizes)))
+                yield batch.select(["a", "b"]).filter(pa.array(_likely(a, b, *sizes, min_percent)))
 
     return both.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(run, pairs.select("a", "b").schema)
 
@@ -146,11 +155,11 @@ def _full_sets(rows: DataFrame, key: str, text: str, sets: DataFrame, classes: D
     return _wanted_sets(rows, key, text, sets.distinct().join(marks, "set"))
 
 
-def _sharing_rare(sets: DataFrame, apart: DataFrame) -> DataFrame:
+def _sharing_rare(sets: DataFrame, apart: DataFrame, min_percent: int) -> DataFrame:
     """Pairs of an ``apart`` class (``set``) and another component's class that can be linked, and no link left out.
 
     ``sets`` holds ``set``, ``component`` and ``shingles``. Ordered by rarity, two
-    sets as similar as MIN_PERCENT share one of the first shingles of each, as many
+    sets as similar as ``min_percent`` share one of the first shingles of each, as many
     as may be missing from the other and one more. The first one that they share
     also has enough shingles behind it in both.
     """
@@ -159,12 +168,12 @@ def _sharing_rare(sets: DataFrame, apart: DataFrame) -> DataFrame:
     # A shingle that no other set holds takes a place among the first ones but meets nothing.
     rarest = Window.partitionBy("set").orderBy(F.coalesce("uses", F.lit(1)), "shingle")
     counted = counted.withColumn("place", F.row_number().over(rarest))
-    first = counted.where(f"uses is not null and place <= n - ceil({MIN_PERCENT} * n / 100) + 1")
+    first = counted.where(f"uses is not null and place <= n - ceil({min_percent} * n / 100) + 1")
     placed = sets.select("set", "component").join(apart.select("set").distinct().withColumn("seeks", F.lit(True)), "set", "left")
     first = first.join(placed, "set").select("set", "component", "shingle", "n", "place", F.coalesce("seeks", F.lit(False)).alias("seeks"))
     seekers = first.where("seeks").drop("seeks").toDF("other", "other_component", "shingle", "other_n", "other_place")
     common = "(1 + least(n - place, other_n - other_place))"
-    possible = f"100 * {common} >= {MIN_PERCENT} * (n + other_n - {common})"
+    possible = f"100 * {common} >= {min_percent} * (n + other_n - {common})"
     return first.join(seekers, "shingle").where(f"component != other_component and (set < other or not seeks) and {possible}")
 
 
@@ -172,9 +181,9 @@ def _name() -> Column:
     return F.struct("hi", "lo").alias("set")
 
 
-def _confirm(rows: DataFrame, key: str, text: str, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _confirm(rows: DataFrame, key: str, text: str, pairs: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    pairs = _estimate(pairs, classes).checkpoint()
+    pairs = _estimate(pairs, classes, min_percent).checkpoint()
     sets = _full_sets(rows, key, text, pairs.select(F.explode(F.array("a", "b")).alias("set")), classes)
     both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
 
@@ -184,7 +193,7 @@ def _confirm(rows: DataFrame, key: str, text: str, pairs: DataFrame, classes: Da
             for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
                 a, b = a.values.to_numpy(), b.values.to_numpy()
                 shared = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * shared >= MIN_PERCENT * (len(a) + len(b) - shared))
+                linked.append(100 * shared >= min_percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return both.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, pairs.select("a", "b").schema)
@@ -194,10 +203,10 @@ def _ordered(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text", min_percent: int = 85) -> DataFrame:
     """Per row: key, ``text_hash``, ``n_shingles``, ``component_id``, ``kept`` and ``chosen``.
 
-    Rows are linked if they share at least MIN_PERCENT of their shingles.
+    Rows are linked if both hold at least ``min_percent`` percent of all their shingles.
     ``component_id`` is the smallest key reachable over links and ``kept`` tells
     whether the row has that key. ``chosen`` marks the text hash that stands for
     the component where several rows carry its key. Rows without words link with
@@ -205,13 +214,14 @@ def near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     a component has no other.
     """
     shared_dir(rows.sparkSession)
-    sketches = sketch_documents(rows, key, text).checkpoint()
+    bands = _bands(min_percent)
+    sketches = sketch_documents(rows, key, text, bands * ROWS).checkpoint()
     worded = sketches.where("n_shingles > 0").withColumn("set", F.struct("hi", "lo"))
     lowest = F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("lowest")
     classes = worded.groupBy("set").agg(lowest, F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
     classes = classes.checkpoint()
 
-    band = F.expr(f"transform(sequence(0, {BANDS - 1}), i -> xxhash64(i, substring(registers, i * {2 * ROWS} + 1, {2 * ROWS})))")
+    band = F.expr(f"transform(sequence(0, {bands - 1}), i -> xxhash64(i, substring(registers, i * {2 * ROWS} + 1, {2 * ROWS})))")
     members = classes.select("set", F.explode(band).alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(sizes, "band").checkpoint()
@@ -220,7 +230,7 @@ def near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     leaders = members.join(popular, "set").groupBy("band").agg(F.max(F.struct("met", "set")).getField("set").alias("leader"))
     led = members.join(leaders, "band")
     first = led.where("set != leader").select(*_ordered(F.col("set"), F.col("leader"))).distinct().checkpoint()
-    links = _confirm(rows, key, text, first, classes).checkpoint()
+    links = _confirm(rows, key, text, first, classes, min_percent).checkpoint()
     found = connected_components(links)
 
     # Classes still apart from their bucket's leader meet another member of its component, drawn
@@ -237,12 +247,12 @@ def near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
         else:
             mixed = placed.join(apart.select("band").distinct(), "band", "left_semi").select("set", "component").distinct()
             full = _full_sets(rows, key, text, mixed.select("set"), classes).join(mixed, "set").checkpoint()
-            met = _sharing_rare(full, apart.select(F.col("other").alias("set")))
+            met = _sharing_rare(full, apart.select(F.col("other").alias("set")), min_percent)
         rest = met.select(*_ordered(F.col("set"), F.col("other"))).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
         if rest.isEmpty():
             continue
         tried = tried.union(rest)
-        more = _confirm(rows, key, text, rest, classes).checkpoint()
+        more = _confirm(rows, key, text, rest, classes, min_percent).checkpoint()
         if not more.isEmpty():
             links = links.union(more)
             found = connected_components(links)

@@ -22,6 +22,8 @@ from farelens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.7
+#: Least percentage of all shingles of two documents that both hold if they are copies.
+COPIES_FROM = 85
 #: Date of the archives' records: pages carry none, and reruns are to agree.
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 #: Most texts of good quality that the language-model scores take as their target.
@@ -91,7 +93,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Component of near duplicates that every document belongs to."""
-    found = near_duplicates(read_table(spark, root, "documents"))
+    found = near_duplicates(read_table(spark, root, "documents"), min_percent=COPIES_FROM)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 

@@ -33,3 +33,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd):
 
 def test_pipeline_on_empty_tables(spark, empty):
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_pipeline_drops_copies_from_four_fifths(spark):
+    words = [f"w{i}" for i in range(100)]
+    near, far = (words[:-n] + [f"{n}x{i}" for i in range(n)] for n in (10, 12))  # 86 of 106 and 84 of 108 shingles shared
+    for other, left in ((near, 1), (far, 2)):
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+        assert corpus_pipeline.drop_copies(spark, docs, "").count() == left
