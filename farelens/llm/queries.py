@@ -111,7 +111,7 @@ def document_losses(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document reads like texts of good quality than like the corpus."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     target = labelled_texts(docs, read_table(spark, root, "labels").where("quality = 1"), "quality", MAX_TARGET_TEXTS)
-    return score_cross_entropy(docs, fit_cross_entropy(docs, target)).drop("text")
+    return score_cross_entropy(docs, fit_cross_entropy(docs, target), counted=True).drop("text")
 
 
 def document_repetition(spark: SparkSession, root: str) -> DataFrame:

@@ -226,3 +226,34 @@ def test_losses_tell_target_texts(spark):
     assert max(s for i, s in scores.items() if i % 2) < min(s for i, s in scores.items() if not i % 2)
     odd = cross_entropy.score_cross_entropy(table(spark, ODD_TEXTS), model).collect()
     assert all((r.score is None) == (not WORD.search(r.text or "")) for r in odd)
+
+
+def test_losses_count_every_word_pair(spark):
+    rng = random.Random(13)
+    texts = ODD_TEXTS + [babble(rng, rng.randint(1, 900)) for _ in range(150)] + [" ".join(f"w{rng.randrange(40_000)}" for _ in range(3000)) for _ in range(20)]
+    corpus = table(spark, texts)
+    mine = lambda i: i % 3 == 0
+    scored = {}
+    for counted in (False, True):
+        model = cross_entropy.fit_cross_entropy(corpus, corpus.where("doc_id % 3 = 0 and doc_id != 6"))
+        scored[counted] = cross_entropy.score_cross_entropy(corpus, model, counted=counted).collect()
+    tokens = [WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+    pairs = [list(zip([None, *words], words)) for words in tokens]
+    target = [p for i, p in enumerate(pairs) if mine(i) and i != 6]
+    size, lengths = len({w for words in tokens for w in words}) + 1, [sum(map(len, c)) for c in (target, pairs)]
+    expected = []
+    for corpus_pairs, length in zip((target, pairs), lengths):
+        joint = Counter(p for own in corpus_pairs for p in own)
+        single, context = Counter(), Counter()
+        for (before, word), n in joint.items():
+            single[word] += n
+            context[before] += n
+        match = lengths[0] / length
+        chance = lambda p: (joint[p] * match + 20 * (single[p[1]] * match + 0.5) / (lengths[0] + 0.5 * size)) / (context[p[0]] * match + 20)
+        expected.append([-np.mean([np.log(chance(p)) for p in own]) if own else None for own in pairs])
+    for found in scored.values():
+        assert len(found) == len(texts)
+        by_key = {r.doc_id: r for r in found}
+        for i in set(range(len(texts))) - {4, 7}:
+            assert by_key[i].n_tokens == len(tokens[i])
+            assert [by_key[i].target_loss, by_key[i].background_loss] == ([pytest.approx(side[i], rel=1e-5) for side in expected] if tokens[i] else [None, None])
