@@ -26,8 +26,6 @@ TOXIC_FROM = 0.7
 COPIES_FROM = 85
 #: Date of the archives' records: pages carry none, and reruns are to agree.
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
-#: Most texts of good quality that the language-model scores take as their target.
-MAX_TARGET_TEXTS = 50_000
 
 
 def _third(key: Column) -> Column:
@@ -110,8 +108,9 @@ def vector_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_losses(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document reads like texts of good quality than like the corpus."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    target = labelled_texts(docs, read_table(spark, root, "labels").where("quality = 1"), "quality", MAX_TARGET_TEXTS)
-    return score_cross_entropy(docs, fit_cross_entropy(docs, target), counted=True).drop("text")
+    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
+    model = fit_cross_entropy(docs, docs.join(good, "doc_id", "left_semi"))
+    return score_cross_entropy(docs, model, counted=True).drop("text")
 
 
 def document_repetition(spark: SparkSession, root: str) -> DataFrame:

@@ -41,3 +41,12 @@ def test_pipeline_drops_copies_from_four_fifths(spark):
     for other, left in ((near, 1), (far, 2)):
         docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
         assert corpus_pipeline.drop_copies(spark, docs, "").count() == left
+
+
+def test_losses_learn_from_all_good_documents(spark, tmp_path):
+    """A document of its own words reads like the target whatever its key, if it is of good quality."""
+    docs = [(i, f"a{i} b{i} c{i}") for i in range(30)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.document_losses(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found if r.score < 0} == set(range(1, 30, 2))
