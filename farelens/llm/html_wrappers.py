@@ -3,8 +3,8 @@
 The pages of a host come from few templates. Their element trees are aligned one
 after another into a union-free regular expression: elements that only some pages
 have become optional, runs of alike elements one repeated element, and differing
-texts a text slot. The finished wrapper tells which part of the template holds the
-article and which texts are the same on all pages; each page is then read by it.
+texts a text slot. The finished wrapper tells which elements of the templates are marked as the
+article and which texts several pages share; each page is then read by it.
 """
 
 from __future__ import annotations
@@ -145,24 +145,20 @@ def _is_aside(label: str) -> bool:
     return name in ASIDES or not ASIDE_NAMES.isdisjoint(names)
 
 
-def article_labels(wrapper: dict) -> list[str]:
-    """Labels of the elements that hold the article: marked as such, else the innermost that keeps most of the text."""
-    found: list[str] = []
+def article_labels(wrapper: dict) -> list[list[str]]:
+    """Labels of the elements marked as the article, for each kind of mark that the host's pages have, the surest first."""
 
-    def seek(item: dict, wanted) -> None:
+    def seek(item: dict, wanted) -> Iterator[str]:
         if item["l"] == TEXT or _is_aside(item["l"]):
             return
         if item["n"] and wanted(item["l"].split(" ")):
-            found.append(item["l"])
+            yield item["l"]
         else:
             for child in item["c"]:
-                seek(child, wanted)
+                yield from seek(child, wanted)
 
-    for wanted in (lambda l: l[0] == "article", lambda l: l[0] == "main" or "main" in l[1:], lambda l: l[0] in ("div", "section", "td") and not ARTICLE_NAMES.isdisjoint(l[1:])):
-        seek(wrapper, wanted)
-        if found:
-            return list(dict.fromkeys(found))
-    return []
+    kinds = (lambda l: l[0] == "article", lambda l: l[0] == "main" or "main" in l[1:], lambda l: l[0] in ("div", "section", "td") and not ARTICLE_NAMES.isdisjoint(l[1:]))
+    return [found for wanted in kinds if (found := list(dict.fromkeys(seek(wrapper, wanted))))]
 
 
 def constant_texts(wrapper: dict) -> list[str]:
@@ -172,24 +168,23 @@ def constant_texts(wrapper: dict) -> list[str]:
     return [] if _is_aside(wrapper["l"]) or wrapper.get("r") else [t for item in wrapper["c"] for t in constant_texts(item)]
 
 
-def main_text(page: str | None, articles: list[str], constants: list[str]) -> str:
+def main_text(page: str | None, articles: list[list[str]], constants: list[str]) -> str:
     """The blocks of the article joined by line feeds, white space within them as one space.
 
-    Without marked articles all blocks outside asides count, but for the template's own texts.
+    The surest kind of mark under which the page has text tells the article. On a
+    page without one all blocks outside asides count, but for the template's own texts.
     """
     if not page:
         return ""
-    blocks: list[list[str]] = [[]]
-    template = set() if articles else set(constants)
 
-    def read(node: Node, inside: bool) -> None:
+    def read(node: Node, labels: list[str], inside: bool, template: set[str], blocks: list[list[str]]) -> None:
         label, content = node
         if label == TEXT:
             if inside and (not template or " ".join(content.split()) not in template):
                 blocks[-1].append(content)
             return
         name = label.split(" ", 1)[0]
-        if _is_aside(label) or (name == "header" and not (inside and articles)):
+        if _is_aside(label) or (name == "header" and not (inside and labels)):
             return
         if name in ("br", "td", "th"):
             blocks[-1].append(" ")
@@ -197,12 +192,18 @@ def main_text(page: str | None, articles: list[str], constants: list[str]) -> st
         if edge:
             blocks.append([])
         for child in content:
-            read(child, inside or label in articles)
+            read(child, labels, inside or label in labels, template, blocks)
         if edge:
             blocks.append([])
 
-    read(parse(page), not articles)
-    return "\n".join(text for text in (" ".join("".join(b).split()) for b in blocks) if text)
+    def text_of(node: Node, labels: list[str], template: set[str]) -> str:
+        blocks: list[list[str]] = [[]]
+        read(node, labels, not labels, template, blocks)
+        return "\n".join(text for text in (" ".join("".join(b).split()) for b in blocks) if text)
+
+    tree, template = parse(page), set(constants)
+    marked = next(filter(None, (text_of(tree, labels, set()) for labels in articles)), "")
+    return marked or text_of(tree, [], template)
 
 
 def host_of(url: Column) -> Column:
@@ -235,8 +236,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``pages`` without their html and with ``text``, the main text of each whole page.
 
-    Null and empty pages give an empty text, and so do pages without an article.
-    Pages without a host share one wrapper. Repeated rows are read alike; an
+    Null and empty pages give an empty text. Pages without a host share one wrapper. Repeated rows are read alike; an
     input column named ``text`` is replaced.
     """
     carried = [c for c in pages.columns if c not in (page, "text")]
@@ -245,10 +245,10 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wrappers = [json.loads(w) for w in batch.column("wrapper").to_pylist()]
-            parts = [pa.array([part(w) for w in wrappers], pa.list_(pa.string())) for part in (article_labels, constant_texts)]
+            parts = [pa.array(map(article_labels, wrappers), pa.list_(pa.list_(pa.string()))), pa.array(map(constant_texts, wrappers), pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("host"), *parts], names=["host", "articles", "constants"])
 
-    rules = infer_wrappers(rows).mapInArrow(judge, "host string, articles array<string>, constants array<string>")
+    rules = infer_wrappers(rows).mapInArrow(judge, "host string, articles array<array<string>>, constants array<string>")
     # A host's pages are dealt to SPREAD tasks, each of which gets the host's rules.
     rules = rules.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("html"), F.lit(SPREAD)).cast("int"))

@@ -186,6 +186,16 @@ def test_page_text(spark):
     assert texts[5] == texts[6] == "" and texts[7] == "plain"
 
 
+def test_page_text_of_mixed_templates(spark):
+    hosts = ["http://mixed.org/", None]
+    bodies = ["<article><p>In an article</article>", "<main><p>In main</main>", "<div class=entry><p>In an entry</div>", "<div><h1>Plain</h1><p>Without a mark</div>"]
+    pages = [(f"{h}", h and f"{h}{i}", f"<body><div>Shop</div>{b}<footer>End</footer>") for h in hosts for i, b in enumerate(bodies)]
+    found = html_wrappers.extract_text(spark.createDataFrame(pages, "host string, url string, html string")).collect()
+    for host in hosts:
+        texts = {r.text for r in found if r.host == f"{host}"}
+        assert {"In an article", "In main", "In an entry"} < texts
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(10)
     tongues = {"aa": "ka lo mi ru".split(), "bb": "sch ung eit ver".split(), "cc": "eau oir que tion".split()}
