@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,6 +42,9 @@ ASIDE_NAMES = set(
     "sponsored subscribe toolbar widget".split()
 )
 ARTICLE_NAMES = set("article articlebody main post entry story".split())
+#: Elements that can hold a whole article, and the share of a page's text that one keeps if it does.
+CONTAINERS = set("body center div section td".split())
+MOST = 0.9
 TEXT = "#text"
 #: Tasks that share a host's pages, and that merge its wrappers before they meet in a last one.
 SPREAD = 32
@@ -87,16 +91,30 @@ def parse(page: str) -> Node:
     return root
 
 
-# A wrapper is {"l": label, "c": items, "o": optional, "r": repeated, "t": a text found on all pages or None for a slot, "n": characters}.
+# A wrapper is {"l": label, "c": items, "o": optional, "r": repeated, "t": a text found on all pages or None for a slot,
+# "p": the one page that has the text or None for several, "n": characters}.
 
 
-def as_wrapper(node: Node) -> dict | None:
+def _page_number(page: Node) -> int:
+    """A checksum of the page's text, the same for copies."""
+
+    def texts(node: Node) -> Iterator[str]:
+        if node[0] == TEXT:
+            yield from node[1].split()
+        else:
+            for child in node[1]:
+                yield from texts(child)
+
+    return zlib.crc32(" ".join(texts(page)).encode("utf-8", "replace"))
+
+
+def as_wrapper(node: Node, page: int) -> dict | None:
     """The expression that fits one page: its elements, runs of alike ones folded into a repeated one."""
     if node[0] == TEXT:
         text = " ".join(node[1].split())
-        return {"l": TEXT, "t": text, "n": len(text)} if text else None
+        return {"l": TEXT, "t": text, "p": page, "n": len(text)} if text else None
     items: list[dict] = []
-    for item in filter(None, map(as_wrapper, node[1])):
+    for item in filter(None, (as_wrapper(n, page) for n in node[1])):
         if items and items[-1]["l"] == item["l"] and _alike(items[-1], item):
             items[-1] = merge(items[-1], item) | {"r": 1}
         else:
@@ -115,7 +133,7 @@ def merge(a: dict, b: dict) -> dict:
     merged = {"l": a["l"], "n": a["n"] + b["n"]}
     merged |= {mark: 1 for mark in ("o", "r") if a.get(mark) or b.get(mark)}
     if a["l"] == TEXT:
-        return merged | {"t": a["t"] if a["t"] == b["t"] else None}
+        return merged | {"t": a["t"] if a["t"] == b["t"] else None, "p": a["p"] if a["p"] == b["p"] else None}
     return merged | {"c": _align(a["c"], b["c"])}
 
 
@@ -162,17 +180,42 @@ def article_labels(wrapper: dict) -> list[list[str]]:
 
 
 def constant_texts(wrapper: dict) -> list[str]:
-    """Texts that stand outside asides on every page, as part of the template."""
+    """Texts that stand outside asides as part of the template: alike wherever their place is filled, on two different pages or more."""
     if wrapper["l"] == TEXT:
-        return [wrapper["t"]] if wrapper["t"] and not wrapper.get("o") else []
+        return [wrapper["t"]] if wrapper["t"] and wrapper["p"] is None and not wrapper.get("o") else []
     return [] if _is_aside(wrapper["l"]) or wrapper.get("r") else [t for item in wrapper["c"] for t in constant_texts(item)]
 
 
+def _main_element(page: Node, template: set[str]) -> Node:
+    """The innermost element that keeps most of the page's text and its headings, apart from asides and the template's own texts."""
+    weights: dict[int, float] = {}
+
+    def weigh(node: Node) -> float:
+        label, content = node
+        if label == TEXT:
+            text = " ".join(content.split())
+            weights[id(node)] = 0 if text in template else len(text)
+        elif _is_aside(label) or label.split(" ", 1)[0] == "header":
+            weights[id(node)] = 0
+        else:
+            # A heading outweighs all other text, so that no choice leaves it out.
+            weights[id(node)] = sum(map(weigh, content)) * (1e9 if label.split(" ", 1)[0] == "h1" else 1)
+        return weights[id(node)]
+
+    least, at, chosen = MOST * weigh(page), page, page
+    while least and (inner := next((n for n in at[1] if n[0] != TEXT and weights.get(id(n), 0) >= least), None)):
+        at = inner
+        if at[0].split(" ", 1)[0] in CONTAINERS:
+            chosen = at
+    return chosen
+
+
 def main_text(page: str | None, articles: list[list[str]], constants: list[str]) -> str:
     """The blocks of the article joined by line feeds, white space within them as one space.
 
     The surest kind of mark under which the page has text tells the article. On a
-    page without one all blocks outside asides count, but for the template's own texts.
+    page without one it is the element that keeps most of the text, but for the
+    template's own texts.
     """
     if not page:
         return ""
@@ -203,7 +246,7 @@ def main_text(page: str | None, articles: list[list[str]], constants: list[str])
 
     tree, template = parse(page), set(constants)
     marked = next(filter(None, (text_of(tree, labels, set()) for labels in articles)), "")
-    return marked or text_of(tree, [], template)
+    return marked or text_of(_main_element(tree, template), [], template)
 
 
 def host_of(url: Column) -> Column:
@@ -222,7 +265,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         found: dict[str, dict] = {}
         for batch in batches:
             for host, text in zip(batch.column("host").to_pylist(), batch.column("html" if first else "wrapper")):
-                wrapper = as_wrapper(parse(text.as_py() or "")) if first else json.loads(text.as_py())
+                if first:
+                    tree = parse(text.as_py() or "")
+                    wrapper = as_wrapper(tree, _page_number(tree))
+                else:
+                    wrapper = json.loads(text.as_py())
                 found[host] = merge(found[host], wrapper) if host in found else wrapper
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w in found.values()], pa.string())], names=["host", "wrapper"])
 

@@ -193,7 +193,17 @@ def test_page_text_of_mixed_templates(spark):
     found = html_wrappers.extract_text(spark.createDataFrame(pages, "host string, url string, html string")).collect()
     for host in hosts:
         texts = {r.text for r in found if r.host == f"{host}"}
-        assert {"In an article", "In main", "In an entry"} < texts
+        assert {"In an article", "In main", "In an entry"} < texts and any("Plain\nWithout a mark" in t for t in texts)
+
+
+def test_page_text_of_hosts_with_one_page(spark):
+    page, story = "<h1>Title</h1><p>One paragraph</p>", "word " * 60
+    framed = f"<div><b>Monday</b></div><table><tr><td><div><p>{story}<p>{story}</div></table>"
+    pages = [(1, "http://one.org", page), (2, "http://copies.org/1", page), (3, "http://copies.org/2", page), (4, "http://framed.org", framed)]
+    found = html_wrappers.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert texts[1] == texts[2] == texts[3] == "Title\nOne paragraph"
+    assert texts[4] == f"{story.strip()}\n{story.strip()}"
 
 
 def test_language_on_held_out_texts(spark):
