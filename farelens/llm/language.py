@@ -23,8 +23,10 @@ from farelens.llm.textblocks import append_columns, mix, text_blocks, text_bytes
 
 MAX_ORDER = 3
 SLOT_BITS = 16
-#: Most labelled texts that the weights are fitted on; more are thinned by a hash of the text.
+#: About how many labelled texts the weights are fitted on; more are thinned by a hash of the text.
 MAX_TRAINING_TEXTS = 6_000
+#: Texts of each language that are fitted at least, if it has as many.
+LEAST_TEXTS = 20
 EPOCHS = 3
 #: Step size, its offset, and the two penalties of follow-the-regularised-leader.
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 1e-4, 1e-4
@@ -158,24 +160,38 @@ def _follow_the_leader(samples: list[tuple[np.ndarray, np.ndarray]], labels: np.
 def fit_language(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> LanguageModel:
     """Fit a model on rows of ``text`` and ``lang``; rows with a null or without a letter teach nothing.
 
-    Document frequencies count every given row. The weights are fitted on about
-    ``max_texts`` rows chosen by a hash of the text, a fifth of which is held
-    back to set the temperature.
+    Document frequencies count every given row, and every language among them is
+    learned. The weights are fitted on about ``max_texts`` rows chosen by a hash
+    of the text, and more of rare languages: each gets half of an even share if it
+    has as many. A fifth of each is held back to set the temperature.
     """
     rows = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    size = max(1, rows.count())
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 40)))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("texts"), F.min("draw").alias("lowest")).collect()
+    size = max(1, sum(found.texts for found in sizes))
     frequency = _document_frequencies(rows)
     rarity = np.log((1 + size) / (1 + frequency)) + 1
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40) < min(1.0, max_texts / size)
+    least = max(LEAST_TEXTS, max_texts // (2 * max(1, len(sizes))))
+    # The lowest draw is always in, as all texts of a language may be copies of one.
+    limits = [(found.lang, max(found.lowest, int(min(1.0, max(max_texts / size, least / found.texts)) * (1 << 40)))) for found in sizes]
+    limits = rows.sparkSession.createDataFrame(limits, "lang string, most long")
+    drawn = rows.join(F.broadcast(limits), "lang").where("draw <= most").select("text", "lang", "draw")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()
         for block in text_blocks(batches, "text"):
+            names = list(zip(block.column("lang").to_pylist(), block.column("draw").to_pylist()))
+            fresh = [i for i, name in enumerate(names) if name not in seen and not seen.add(name)]
+            block = block.take(pa.array(fresh, pa.int64()))
             found = list(_term_frequencies(block.column("text")))
             slots, shares = pa.array([s for s, _ in found], pa.list_(pa.int64())), pa.array([v for _, v in found], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([block.column("lang"), slots.cast(pa.list_(pa.int32())), shares.cast(pa.list_(pa.float32()))], names=["lang", "slots", "shares"])
+            yield pa.RecordBatch.from_arrays([block.column("lang"), block.column("draw"), slots.cast(pa.list_(pa.int32())), shares.cast(pa.list_(pa.float32()))], names=["lang", "draw", "slots", "shares"])
 
-    sample = rows.where(drawn).mapInArrow(run, "lang string, slots array<int>, shares array<float>").toArrow()
-    languages = sorted(set(sample.column("lang").to_pylist()))
+    sample = drawn.mapInArrow(run, "lang string, draw long, slots array<int>, shares array<float>").toArrow()
+    # Copies of a text count once, whichever tasks have read them.
+    places = {name: i for i, name in enumerate(zip(sample.column("lang").to_pylist(), sample.column("draw").to_pylist()))}
+    sample = sample.take(pa.array([places[name] for name in sorted(places)], pa.int64()))
+    languages = sorted(found.lang for found in sizes)
     if not languages:
         return LanguageModel([], np.zeros((0, 1 << SLOT_BITS), np.float32), np.zeros(0))
     labels = np.array([languages.index(name) for name in sample.column("lang").to_pylist()])
@@ -183,7 +199,7 @@ def fit_language(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> La
     for column_slots, column_shares in zip(sample.column("slots"), sample.column("shares")):
         own = column_slots.values.to_numpy()
         samples.append((own, SCALE * column_shares.values.to_numpy().astype(float) * rarity[own]))
-    held = np.arange(len(samples)) % 5 == 4
+    held = (np.arange(len(samples)) - np.searchsorted(labels, labels)) % 5 == 4
     weights, bias = _follow_the_leader([s for s, h in zip(samples, held) if not h], labels[~held], len(languages))
     model = LanguageModel(languages, (weights * rarity).astype(np.float32), bias)
     if held.any():

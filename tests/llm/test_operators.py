@@ -219,6 +219,18 @@ def test_language_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict_language(table(spark, ODD_TEXTS), empty).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(14)
+    tongues = {"aa": "ka lo mi ru".split(), "bb": "sch ung eit ver".split(), "cc": "eau oir que tion".split(), "dd": "zyx wyz xyw".split()}
+    draw = lambda t, n: [(babble(rng, 30, tongues[t]), t) for _ in range(n)]
+    rows = draw("aa", 3000) + draw("bb", 1500) + draw("cc", 12) + draw("dd", 1) * 40
+    model = language.fit_language(spark.createDataFrame(rows, "text string, lang string"), 200)
+    assert model.languages == list(tongues)
+    found = language.predict_language(spark.createDataFrame([r for t in tongues for r in draw(t, 30)], "text string, lang string"), model).collect()
+    for tongue in ("aa", "bb", "cc"):
+        assert np.mean([r.lang_pred == tongue for r in found if r.lang == tongue]) > 0.9
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(11)
     rows = []
