@@ -168,14 +168,17 @@ def fit_language(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> La
     rows = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
     rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 40)))
     sizes = rows.groupBy("lang").agg(F.count("*").alias("texts"), F.min("draw").alias("lowest")).collect()
-    size = max(1, sum(found.texts for found in sizes))
+    languages = sorted(found.lang for found in sizes)
+    if not languages:
+        return LanguageModel([], np.zeros((0, 1 << SLOT_BITS), np.float32), np.zeros(0))
+    size = sum(found.texts for found in sizes)
     frequency = _document_frequencies(rows)
     rarity = np.log((1 + size) / (1 + frequency)) + 1
-    least = max(LEAST_TEXTS, max_texts // (2 * max(1, len(sizes))))
+    least = max(LEAST_TEXTS, max_texts // (2 * len(sizes)))
     # The lowest draw is always in, as all texts of a language may be copies of one.
-    limits = [(found.lang, max(found.lowest, int(min(1.0, max(max_texts / size, least / found.texts)) * (1 << 40)))) for found in sizes]
-    limits = rows.sparkSession.createDataFrame(limits, "lang string, most long")
-    drawn = rows.join(F.broadcast(limits), "lang").where("draw <= most").select("text", "lang", "draw")
+    limits = {found.lang: max(found.lowest, int(min(1.0, max(max_texts / size, least / found.texts)) * (1 << 40))) for found in sizes}
+    most = F.create_map(*[F.lit(part) for limit in limits.items() for part in limit])
+    drawn = rows.where(F.col("draw") <= most[F.col("lang")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[str, int]] = set()
@@ -191,9 +194,6 @@ def fit_language(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> La
     # Copies of a text count once, whichever tasks have read them.
     places = {name: i for i, name in enumerate(zip(sample.column("lang").to_pylist(), sample.column("draw").to_pylist()))}
     sample = sample.take(pa.array([places[name] for name in sorted(places)], pa.int64()))
-    languages = sorted(found.lang for found in sizes)
-    if not languages:
-        return LanguageModel([], np.zeros((0, 1 << SLOT_BITS), np.float32), np.zeros(0))
     labels = np.array([languages.index(name) for name in sample.column("lang").to_pylist()])
     samples = []
     for column_slots, column_shares in zip(sample.column("slots"), sample.column("shares")):
