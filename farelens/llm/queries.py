@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from farelens.llm.cross_entropy import fit_cross_entropy, score_cross_entropy
 from farelens.llm.html_wrappers import extract_text
+from farelens.llm.infilling import fill_in_middle, original_text
 from farelens.llm.language import fit_language, predict_language
 from farelens.llm.mixing import mix_sources
 from farelens.llm.near_text import near_duplicates
 from farelens.llm.near_vectors import near_vectors
 from farelens.llm.packing import pack_documents
+from farelens.llm.phrases import stock_phrases
 from farelens.llm.repetition import repetition_rules
+from farelens.llm.sentence_pieces import decode_pieces, encode_pieces
 from farelens.llm.toxicity import MAX_TRAINING_TEXTS, fit_toxicity, score_toxicity
 from farelens.llm.warc import new_archive_path, read_archives, write_archives
 from farelens.session import shared_dir
 from farelens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
 #: Least percentage of all shingles of two documents that both hold if they are copies.
 COPIES_FROM = 85
@@ -122,3 +126,24 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of every document in training sequences, with a checksum of their ids."""
     pieces = pack_documents(read_table(spark, root, "documents"), tokenizer_path())
     return pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The stock phrases of each language over all documents."""
+    return stock_phrases(read_table(spark, root, "documents"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling gaps, as checksums of the new text and of the one restored from it."""
+    made = fill_in_middle(read_table(spark, root, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Sentence pieces of every document, as checksums of their ids and of the text decoded from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE), "rb") as file:
+        definition = file.read()
+    encoded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), definition).drop("text")
+    listed = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    return decode_pieces(encoded, definition).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), listed.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
