@@ -17,7 +17,7 @@ from farelens.llm.near_vectors import near_vectors
 from farelens.llm.packing import pack_documents
 from farelens.llm.phrases import stock_phrases
 from farelens.llm.repetition import repetition_rules
-from farelens.llm.sentence_pieces import decode_pieces, encode_pieces
+from farelens.llm.sentence_pieces import encode_pieces
 from farelens.llm.toxicity import MAX_TRAINING_TEXTS, fit_toxicity, score_toxicity
 from farelens.llm.warc import new_archive_path, read_archives, write_archives
 from farelens.session import shared_dir
@@ -144,6 +144,6 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Sentence pieces of every document, as checksums of their ids and of the text decoded from them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE), "rb") as file:
         definition = file.read()
-    encoded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), definition).drop("text")
+    encoded = encode_pieces(read_table(spark, root, "documents").select("doc_id", "text"), definition, with_decoded=True)
     listed = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
-    return decode_pieces(encoded, definition).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), listed.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), listed.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,8 +26,9 @@ from farelens.llm.textblocks import append_columns, hash_spans, text_bytes
 #: What stands for a space in pieces.
 SPACE = "▁"
 _SPACE_BYTES = np.frombuffer(SPACE.encode(), np.uint8)
-#: Distinct words, and pairs of pieces, remembered by a Python worker before it starts afresh.
-MAX_REMEMBERED = 2_000_000
+#: Distinct words and pairs of pieces remembered by a Python worker before it starts afresh.
+MAX_WORDS, MAX_PAIRS = 2_000_000, 300_000
+_NONE = (1 << 31) - 1
 
 
 class PieceEncoder:
@@ -51,7 +53,7 @@ class PieceEncoder:
         for i, piece in self.pieces.items():
             self.backwards.add_word(piece[::-1], i)
         self.backwards.make_automaton()
-        self.apart: dict[tuple[int | None, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self._forget()
 
     def merge(self, text: str) -> list[str]:
@@ -64,9 +66,9 @@ class PieceEncoder:
             at = -max(pairs)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _fits(self, last: int | None, piece: int) -> bool:
-        """Whether merging leaves ``piece`` whole, and apart from the piece before it."""
-        parts = [self.pieces[p] for p in (last, piece) if p is not None]
+    def _fits(self, last: int, piece: int) -> bool:
+        """Whether merging leaves ``piece`` whole, and apart from the piece before it (``_NONE`` at the beginning)."""
+        parts = [self.pieces[p] for p in (last, piece) if p != _NONE]
         return self.merge("".join(parts)) == parts
 
     def encode_word(self, word: str) -> list[int]:
@@ -95,7 +97,7 @@ class PieceEncoder:
     def _known_stretch(self, longest: list[int]) -> list[int]:
         """Ids of a text of known characters, given the longest piece that begins at each."""
         sizes, shorter, apart, stop = self.sizes, self.shorter, self.apart, len(longest)
-        taken: list[int | None] = [None]
+        taken = [_NONE]
         failed = bytearray((stop >> 3) + 1)
         at, piece = 0, longest[0]
         while at < stop:
@@ -103,11 +105,12 @@ class PieceEncoder:
             while piece is not None:
                 end = at + sizes[piece]
                 if not failed[end >> 3] >> (end & 7) & 1:
-                    fits = apart.get((last, piece))
+                    pair = last << 32 | piece
+                    fits = apart.get(pair)
                     if fits is None:
-                        if len(apart) >= MAX_REMEMBERED:
+                        if len(apart) >= MAX_PAIRS:
                             apart.clear()
-                        fits = apart[last, piece] = self._fits(last, piece)
+                        fits = apart[pair] = self._fits(last, piece)
                     if fits:
                         break
                 piece = shorter[piece]
@@ -123,9 +126,18 @@ class PieceEncoder:
         return taken[1:]
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        """Known words: their hashes in order, each one's number, and by number where its ids start."""
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _remember(self, keys: np.ndarray, words: Iterator[str]) -> None:
+        found = [self.encode_word(word) for word in words]
+        spots = np.searchsorted(self.keys, keys)
+        self.numbers = np.insert(self.numbers, spots, len(self.keys) + np.arange(len(keys)))
+        self.keys = np.insert(self.keys, spots, keys)
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum([len(ids) for ids in found], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids; null texts are empty. Each distinct word is encoded once."""
         ready = [self.processor.normalize(t) if t else "" for t in texts.to_pylist()]
@@ -138,22 +150,13 @@ class PieceEncoder:
         begin = np.flatnonzero(begins)
         end = np.append(begin[1:], len(data))
         keys, place, index = np.unique(hash_spans(data, begin, end), return_index=True, return_inverse=True)
-        if len(self.known) + len(keys) > MAX_REMEMBERED:
+        if len(self.keys) + len(keys) > MAX_WORDS:
             self._forget()
-        raw, numbers = data.tobytes(), np.zeros(len(keys), np.int64)
-        added: list[int] = []
-        sizes: list[int] = []
-        for i, key in enumerate(keys.tolist()):
-            number = self.known.get(key)
-            if number is None:
-                number = self.known[key] = len(self.known)
-                ids = self.encode_word(raw[begin[place[i]] : end[place[i]]].decode())
-                added += ids
-                sizes.append(len(ids))
-            numbers[i] = number
-        starts = self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes, dtype=np.int64))
-        self.ids = np.append(self.ids, np.array(added, np.int32))
-        words = numbers[index]
+        spots = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        new = np.flatnonzero(self.keys[spots] != keys) if len(self.keys) else np.arange(len(keys))
+        raw = data.tobytes()
+        self._remember(keys[new], (raw[begin[i] : end[i]].decode() for i in place[new]))
+        words, starts = self.numbers[np.searchsorted(self.keys, keys)][index], self.starts
         sizes = starts[words + 1] - starts[words]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         spots = np.arange(offsets[-1]) + np.repeat(starts[words] - offsets[:-1], sizes)
@@ -166,14 +169,25 @@ def _encoder(definition: bytes) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
-def encode_pieces(rows: DataFrame, definition: bytes, text: str = "text") -> DataFrame:
-    """``rows`` with ``ids``, the token ids of each whole text; null and empty texts have none."""
+def _decoded(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    texts = (processor.decode(each.values.to_numpy().tolist()) if each.is_valid and len(each) else "" for each in ids)
+    return pa.array(texts, pa.string())
+
+
+def encode_pieces(rows: DataFrame, definition: bytes, text: str = "text", with_decoded: bool = False) -> DataFrame:
+    """``rows`` with ``ids``, the token ids of each whole text; null and empty texts have none.
+
+    ``with_decoded`` also adds ``decoded``, the text that these ids stand for.
+    """
     sent = rows.sparkSession.sparkContext.broadcast(definition)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [_encoder(sent.value).encode(texts)]
+        encoder = _encoder(sent.value)
+        ids = encoder.encode(texts)
+        return [ids, _decoded(encoder.processor, ids)] if with_decoded else [ids]
 
-    return append_columns(rows, text, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]), compute)
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    return append_columns(rows, text, T.StructType(added if with_decoded else added[:1]), compute)
 
 
 def decode_pieces(rows: DataFrame, definition: bytes) -> DataFrame:
@@ -185,7 +199,6 @@ def decode_pieces(rows: DataFrame, definition: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=sent.value)
         for batch in batches:
-            texts = [processor.decode(ids.as_py() or []) if len(ids.values or []) else "" for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.fieldNames())
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(processor, batch.column("ids"))], names=schema.fieldNames())
 
     return kept.mapInArrow(run, schema)

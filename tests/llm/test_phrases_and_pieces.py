@@ -118,9 +118,10 @@ def test_pieces_equal_the_library(spark, definition):
     table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
     encoded = sentence_pieces.encode_pieces(table, definition)
     assert encoded.columns == ["doc_id", "text", "ids"]
-    for row in sentence_pieces.decode_pieces(encoded, definition).collect():
-        ids = library.encode(row.text or "")
-        assert row.ids == ids and row.decoded == library.decode(ids)
+    for found in (sentence_pieces.decode_pieces(encoded, definition), sentence_pieces.encode_pieces(table, definition, with_decoded=True)):
+        for row in found.collect():
+            ids = library.encode(row.text or "")
+            assert row.ids == ids and row.decoded == library.decode(ids)
 
 
 def test_other_models_are_refused(definition):
