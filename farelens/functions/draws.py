@@ -6,7 +6,8 @@ independently per stored row, repeated rows included, yet is a pure function
 of the seed and the data: the same under any split planning, any number of
 executors and any recomputation, so both sides of a split can be read many
 times without pinning them first. ``key_uniform`` does the same for tables
-with a key column. ``row_uniform`` is Spark's per-partition generator, for
+with a key column, and ``trip_uniform`` draws by what a trip holds, so that
+rewritten or renamed files change nothing. ``row_uniform`` is Spark's per-partition generator, for
 DataFrames that are neither keyed nor straight from files.
 """
 
@@ -35,3 +36,9 @@ def key_uniform(seed: int, key: Column | str) -> Column:
     key = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+
+
+def trip_uniform(seed: int, pickup: str, dropoff: str) -> Column:
+    """A uniform [0, 1) value from the seed and a trip's times to the microsecond. Copies of a trip draw alike."""
+    times = [F.unix_micros(F.col(f"`{c}`")).cast("string") for c in (pickup, dropoff)]
+    return key_uniform(seed, F.concat_ws(":", *times))

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.functions.draws import trip_uniform
 from farelens.sources.tables import read_table
 
 # Common names of the study columns, in the order the studies use them.
@@ -29,6 +30,14 @@ COMMON_TYPES = {
     "total_amount": "double",
 }
 
+# Every column that all trip layouts have, by common name.
+TRIP_TYPES = {
+    "vendor": "string", "pickup_datetime": "timestamp", "dropoff_datetime": "timestamp",
+    "passenger_count": "int", "trip_distance": "double", "rate_code": "int", "store_flag": "string",
+    "payment_code": "string", "fare_amount": "double", "extra": "double", "mta_tax": "double",
+    "tip_amount": "double", "tolls_amount": "double", "total_amount": "double",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,6 +71,10 @@ class Layout:
         """True for the card code exactly (case, spaces and Unicode count), null for null."""
         return F.col(self.payment) == F.lit(self.card_code)
 
+    def common(self, name: str) -> Column:
+        """A column of ``TRIP_TYPES`` under its common name; integer codes become decimal digits."""
+        return F.col(f"`{self.source(name)}`").cast(TRIP_TYPES[name]).alias(name)
+
     def payment_code(self) -> Column:
         """The raw payment value as text; integer codes become decimal digits."""
         return F.col(self.payment).cast("string")
@@ -74,6 +87,15 @@ _GREEN_2015_NAMES = {
     "tip_amount": "Tip_amount",
     "total_amount": "Total_amount",
     "payment_type": "Payment_type",
+    "vendor": "VendorID",
+    "pickup_datetime": "lpep_pickup_datetime",
+    "dropoff_datetime": "Lpep_dropoff_datetime",
+    "rate_code": "RateCodeID",
+    "store_flag": "Store_and_fwd_flag",
+    "payment_code": "Payment_type",
+    "extra": "Extra",
+    "mta_tax": "MTA_tax",
+    "tolls_amount": "Tolls_amount",
 }
 
 _YELLOW_2009_NAMES = {
@@ -83,19 +105,46 @@ _YELLOW_2009_NAMES = {
     "tip_amount": "Tip_Amt",
     "total_amount": "Total_Amt",
     "payment_type": "Payment_Type",
+    "vendor": "vendor_name",
+    "pickup_datetime": "Trip_Pickup_DateTime",
+    "dropoff_datetime": "Trip_Dropoff_DateTime",
+    "rate_code": "Rate_Code",
+    "store_flag": "store_and_forward",
+    "payment_code": "Payment_Type",
+    "extra": "surcharge",
+    "tolls_amount": "Tolls_Amt",
+}
+
+_YELLOW_2011_NAMES = {
+    "vendor": "vendor_id",
+    "store_flag": "store_and_fwd_flag",
+    "payment_code": "payment_type",
+    "extra": "surcharge",
 }
 
+
+def _current_names(prefix: str) -> dict[str, str]:
+    return {
+        "vendor": "VendorID",
+        "pickup_datetime": f"{prefix}_pickup_datetime",
+        "dropoff_datetime": f"{prefix}_dropoff_datetime",
+        "rate_code": "RatecodeID",
+        "store_flag": "store_and_fwd_flag",
+        "payment_code": "payment_type",
+    }
+
+
 # Card codes per layout: 'CREDIT' in 2009, 'CRD' in 2011, 1 from 2015 on.
 YELLOW_2009 = Layout("yellow_2009", "yellow", 2009, _YELLOW_2009_NAMES, "Payment_Type",
                      "CREDIT", "Trip_Pickup_DateTime", {2009: dt.date(2009, 3, 1)})
-YELLOW_2011 = Layout("yellow_2011", "yellow", 2011, {}, "payment_type", "CRD",
+YELLOW_2011 = Layout("yellow_2011", "yellow", 2011, _YELLOW_2011_NAMES, "payment_type", "CRD",
                      "pickup_datetime", {2011: dt.date(2011, 2, 1)})
-YELLOW_CURRENT = Layout("yellow_trips", "yellow", None, {}, "payment_type", 1,
+YELLOW_CURRENT = Layout("yellow_trips", "yellow", None, _current_names("tpep"), "payment_type", 1,
                         "tpep_pickup_datetime",
                         {2018: dt.date(2018, 3, 1), 2020: dt.date(2020, 5, 1)})
 GREEN_2015 = Layout("green_2015", "green", 2015, _GREEN_2015_NAMES, "Payment_type", 1,
                     "lpep_pickup_datetime", {2015: dt.date(2015, 11, 1)})
-GREEN_CURRENT = Layout("green_trips", "green", None, {}, "payment_type", 1,
+GREEN_CURRENT = Layout("green_trips", "green", None, _current_names("lpep"), "payment_type", 1,
                        "lpep_pickup_datetime",
                        {2017: dt.date(2017, 4, 1), 2019: dt.date(2019, 6, 1),
                         2020: dt.date(2020, 5, 1)})
@@ -113,11 +162,13 @@ FLEET_TABLES = {"green": "green_trips", "yellow": "yellow_trips"}
 def read_layout(spark: SparkSession, root: str, layout: Layout,
                 columns: list[str] | None = None, with_payment_code: bool = False,
                 with_card_flag: bool = False, with_pickup: bool = False,
-                with_fleet: bool = False) -> DataFrame:
+                with_fleet: bool = False, draw_seed: int | None = None) -> DataFrame:
     """Read one layout and rename its columns to the common schema.
 
     ``columns`` are common names among the study columns; ``payment_type``
-    keeps the table's own type. Only the requested columns are scanned.
+    keeps the table's own type. ``draw_seed`` adds ``draw``, a uniform value that
+    depends on that seed and the trip's times alone. Only the requested columns
+    are scanned.
     """
     columns = STUDY_COLUMNS if columns is None else columns
     src = read_table(spark, root, layout.table)
@@ -136,6 +187,8 @@ def read_layout(spark: SparkSession, root: str, layout: Layout,
         out.append(layout.is_card().alias("is_card"))
     if with_pickup:
         out.append(F.col(layout.pickup).alias("pickup"))
+    if draw_seed is not None:
+        out.append(trip_uniform(draw_seed, layout.source("pickup_datetime"), layout.source("dropoff_datetime")).alias("draw"))
     return src.select(*out)
 
 
@@ -145,12 +198,19 @@ def harmonize(spark: SparkSession, root: str, layouts: list[Layout], **kwargs) -
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def month_start_column(layout: Layout) -> Column:
-    """The first instant (UTC) of the month each row's vintage file covers."""
-    expr = None
+def _month_column(layout: Layout, instant) -> Column:
+    expr = F.lit(None).cast("timestamp")
     for year, day in layout.file_months.items():
-        instant = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-        value = F.timestamp_seconds(F.lit(int(instant.timestamp())))
-        cond = layout.vintage_column() == F.lit(year)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        value = F.timestamp_seconds(F.lit(int(instant(day).timestamp())))
+        expr = F.when(layout.vintage_column() == F.lit(year), value).otherwise(expr)
     return expr
+
+
+def month_start_column(layout: Layout) -> Column:
+    """The first instant (UTC) of the month each row's vintage file covers."""
+    return _month_column(layout, lambda day: dt.datetime(day.year, day.month, 1, tzinfo=dt.timezone.utc))
+
+
+def month_end_column(layout: Layout) -> Column:
+    """The first instant (UTC) after the month each row's vintage file covers; null for an unknown vintage."""
+    return _month_column(layout, lambda day: dt.datetime(day.year + day.month // 12, day.month % 12 + 1, 1, tzinfo=dt.timezone.utc))
