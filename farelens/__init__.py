@@ -6,4 +6,4 @@ predictions keyed by trip ID. All heavy work runs as Spark jobs; the driver
 only ever sees model coefficients and other per-group summaries.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

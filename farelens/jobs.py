@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farelens.plans import for_hire, payments, profiles, study, tips, trip_study, vintages
+from farelens.plans import archive, demand, for_hire, holdouts, payments, profiles, study, tips, trip_study, vintages
 from farelens.streaming import counts, scoring
 
 JOBS = {
@@ -56,4 +56,18 @@ JOBS = {
     "payment_type_counts_stream": counts.payment_type_counts_stream,
     "yellow_tip_predictions_stream": scoring.yellow_tip_predictions_stream,
     "green_payment_predictions_stream": scoring.green_payment_predictions_stream,
+    "csv_layout_roundtrip": archive.csv_layout_roundtrip,
+    "load_trip_archive": archive.load_trip_archive,
+    "study_holdout_metrics": holdouts.study_holdout_metrics,
+    "tip_model_holdout": holdouts.tip_model_holdout,
+    "tip_model_transfer": holdouts.tip_model_transfer,
+    "payment_model_calibration": holdouts.payment_model_calibration,
+    "scoring_feature_drift": holdouts.scoring_feature_drift,
+    "tip_models_incremental": tips.tip_models_incremental,
+    "trip_rank_correlations": study.trip_rank_correlations,
+    "robust_trip_fits": study.robust_trip_fits,
+    "zone_demand_forecast": demand.zone_demand_forecast,
+    "zone_travel_times": demand.zone_travel_times,
+    "peak_trips_under_way": demand.peak_trips_under_way,
+    "shared_ride_potential": demand.shared_ride_potential,
 }

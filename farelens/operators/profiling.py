@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.operators.ranking import exact_quantiles
+from farelens.operators.ranking import exact_quantiles, prefix_sums
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -145,6 +145,33 @@ def correlation_matrix(df: DataFrame, group_cols: list[str], columns: list[str])
     return _long(wide, group_cols, structs)
 
 
+def rank_correlations(df: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
+    """Rank correlation of every ordered pair of ``columns`` per group; equal values share their mean rank.
+
+    Values must be neither null nor NaN. Rows are folded into one per distinct
+    combination, and ranks come from the distributed ranking, one row per distinct value.
+    """
+    folded = df.groupBy(*group_cols, *[F.col(c).cast("double").alias(c) for c in columns]).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = folded.groupBy(*group_cols).agg(F.sum("_n").alias("_size"))
+    ranked = folded.join(sizes, group_cols)
+    for c in columns:
+        values = folded.groupBy(*group_cols, c).agg(F.sum("_n").alias("_ties"))
+        below = prefix_sums(values, group_cols, c, ["_ties"])
+        ranks = below.select(*group_cols, c, (F.col("_ties_below") + (F.col("_ties") + 1) / 2).alias(f"_rank_{c}"))
+        ranked = ranked.join(ranks, [*group_cols, c])
+    apart = {c: F.col(f"_rank_{c}") - (F.col("_size") + 1) / 2 for c in columns}  # ranks average half their number
+    pairs = list(combinations_with_replacement(columns, 2))
+    wide = ranked.groupBy(*group_cols).agg(*[F.sum(F.col("_n") * apart[a] * apart[b]).alias(f"_c{i}") for i, (a, b) in enumerate(pairs)])
+    structs = []
+    for a in columns:
+        for b in columns:
+            own = [f"_c{pairs.index((c, c))}" for c in (a, b)]
+            both = f"_c{pairs.index((a, b) if (a, b) in pairs else (b, a))}"
+            corr = "1.0D" if a == b else f"{both} / sqrt({own[0]}) / sqrt({own[1]})"
+            structs.append(f"struct({_lit(a)} AS col_a, {_lit(b)} AS col_b, CASE WHEN {own[0]} > 0 AND {own[1]} > 0 THEN {corr} END AS rank_corr)")
+    return _long(wide, group_cols, structs)
+
+
 def scatter_density(df: DataFrame, group_cols: list[str], x: str, y: str, width: float | None = None) -> DataFrame:
     """Rows per distinct (x, y) point: the data behind a scatter plot.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.predicates import DISTANCE_MODEL, PRESETS, SCATTER
 from farelens.operators import profiling
+from farelens.operators.robust import fit_robust
 from farelens.operators.sampling import assign_sides, preview_rows
 from farelens.plans.fleets import every_fleet, fleet_trips
 from farelens.operators.metrics import class_metrics
@@ -162,6 +163,23 @@ def study_model_scores(spark: SparkSession, root: str) -> DataFrame:
         p.alias("p_type2"), predicted_type(p).alias("pred_payment"))
 
 
+def trip_rank_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlations of passengers, distance and total amount over complete trips, per fleet."""
+    found = profiling.rank_correlations(fleet_trips(spark, root, complete=True), GROUP, CORR_COLUMNS)
+    return every_fleet(found, {"col_a": CORR_COLUMNS, "col_b": CORR_COLUMNS})
+
+
+def robust_trip_fits(spark: SparkSession, root: str) -> DataFrame:
+    """Distance and total amount on passengers over all complete trips, by lines that absurd trips barely move."""
+    columns = ", ".join(f"struct('{name}' AS model, CAST({feature} AS DOUBLE) AS x, CAST({target} AS DOUBLE) AS y)"
+                        for name, (target, feature, _) in LINEAR_SPECS.items())
+    rows = fleet_trips(spark, root, complete=True).select("fleet", F.expr(f"inline(array({columns}))"))
+    fits = fit_robust(rows, ["fleet", "model"], "x", "y")
+    found = spark.createDataFrame([(*key, *fit) for key, fit in fits.items()],
+                                  "fleet string, model string, n bigint, scale double, intercept double, slope double")
+    return every_fleet(found, {"model": list(LINEAR_SPECS)}, zero=("n",))
+
+
 def study_report(spark: SparkSession, fit_rows: DataFrame, eval_rows: DataFrame,
                  evaluate_linear: bool = True) -> DataFrame:
     """The long (fleet, model, metric, value) report of the study's models.

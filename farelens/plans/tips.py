@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from farelens.functions.predicates import all_present
 from farelens.operators.linear import LinearModels, fit_linear
+from farelens.operators.moments import fit_parts, store_moments
 from farelens.plans.exports import export_predictions
-from farelens.plans.vintages import yellow_card_trips
+from farelens.plans.vintages import TIP_MODEL_COLUMNS, yellow_card_trips
 from farelens.session import job_path
+from farelens.sources.layouts import YELLOW_2009, YELLOW_2011, YELLOW_CURRENT, read_layout
 from farelens.sources.tables import read_table
 
 FEATURES = ["trip_distance", "passenger_count"]
@@ -67,3 +69,19 @@ def yellow_tip_predictions(spark: SparkSession, root: str, output: str | None =
     scoring = read_table(spark, root, SCORING_TABLE)
     return export_predictions(spark, score_tips(scoring, models), scoring, f"{path}/predictions",
                               PREDICTION_DDL, single_file=single_file)
+
+
+def tip_models_incremental(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One tip model over all yellow card trips so far, after each yearly file.
+
+    What a file adds to the fit is stored under ``output`` when it arrives. Later
+    files are merged with what is stored, and a file delivered again replaces its part.
+    """
+    path = output or job_path(spark, "tip_models_incremental", root)
+    arriving = {2009: YELLOW_2009, 2011: YELLOW_2011, 2018: YELLOW_CURRENT, 2020: YELLOW_CURRENT}
+    for year, layout in arriving.items():
+        trips = read_layout(spark, root, layout, columns=TIP_MODEL_COLUMNS, with_card_flag=True)
+        store_moments(trips.where(F.col("is_card") & (F.col("vintage") == year)), TARGET, FEATURES, path, str(year))
+    fits = fit_parts(spark, TARGET, FEATURES, path, [str(year) for year in arriving])
+    rows = [(year, fit.n, *(fit.coefficients() or [None] * 3), error) for year, (fit, error) in zip(arriving, fits)]
+    return spark.createDataFrame(rows, "through_vintage int, n bigint, intercept double, distance_slope double, passengers_slope double, rmse double")

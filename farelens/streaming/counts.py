@@ -1,9 +1,10 @@
 """Running counts kept current as trip files arrive.
 
 The aggregation state is a handful of levels, so each micro-batch publishes
-the complete current table with an overwrite. Republishing a batch after a
-failure writes the same table again, which makes the published result
-exactly-once even though the batch function may run twice.
+the complete current table. Two copies take turns: a batch replaces the older
+one, so readers always find a complete table. Republishing a batch after a failure
+writes the same table again, which makes the published result exactly-once even
+though the batch function may run twice.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from farelens.functions.recode import provider_name, shared_ride_label
 from farelens.plans.for_hire import FOR_HIRE_TABLE, mix_from_counts
@@ -22,16 +24,24 @@ from farelens.streaming.runner import FILES_PER_BATCH, read_stream, run_until_ca
 
 def _publisher(path: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
     return publish
 
 
-def _run_counts(counts: DataFrame, path: str, name: str) -> None:
+def current_counts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest complete table of counts under ``path``."""
+    both = spark.read.schema(StructType(schema.fields + [StructField("batch", LongType()), StructField("turn", IntegerType())])).parquet(path)
+    newest = both.agg(F.max("batch")).first()[0]
+    return both.where(F.col("batch") == F.lit(newest)).select(*schema.fieldNames())
+
+
+def _run_counts(counts: DataFrame, path: str, name: str) -> DataFrame:
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", f"{path}/_checkpoint")
               .queryName(name)
               .foreachBatch(_publisher(f"{path}/current")))
     run_until_caught_up(writer)
+    return current_counts(counts.sparkSession, f"{path}/current", counts.schema)
 
 
 def for_hire_mix_stream(spark: SparkSession, root: str, output: str | None = None,
@@ -42,8 +52,7 @@ def for_hire_mix_stream(spark: SparkSession, root: str, output: str | None = Non
     cross = (rides.select(provider_name("hvfhs_license_num").alias("provider"),
                           shared_ride_label("SR_Flag").alias("ride_label"))
              .groupBy("provider", "ride_label").agg(F.count(F.lit(1)).alias("n")))
-    _run_counts(cross, path, "for_hire_mix_stream")
-    return mix_from_counts(spark.read.schema(cross.schema).parquet(f"{path}/current"))
+    return mix_from_counts(_run_counts(cross, path, "for_hire_mix_stream"))
 
 
 def payment_type_counts_stream(spark: SparkSession, root: str, output: str | None = None,
@@ -58,7 +67,6 @@ def payment_type_counts_stream(spark: SparkSession, root: str, output: str | Non
                                  F.col(layout.source("payment_type")).cast("int").alias("payment_type")))
     counts = (reduce(lambda a, b: a.unionByName(b), parts)
               .groupBy("fleet", "vintage", "payment_type").agg(F.count(F.lit(1)).alias("n")))
-    _run_counts(counts, path, "payment_type_counts_stream")
-    current = spark.read.schema(counts.schema).parquet(f"{path}/current")
+    current = _run_counts(counts, path, "payment_type_counts_stream")
     total = F.sum("n").over(Window.partitionBy("fleet", "vintage"))
     return current.select("fleet", "vintage", "payment_type", "n", (F.col("n") / total).alias("share"))

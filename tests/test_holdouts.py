@@ -7,7 +7,9 @@ import duckdb
 import numpy as np
 import pytest
 
-from farelens.plans import holdouts
+from farelens.operators.moments import fit_parts, store_moments
+from farelens.operators.robust import fit_robust
+from farelens.plans import holdouts, study, tips
 
 TIPS = {
     2009: ("yellow_2009", "Payment_Type = 'CREDIT'", "Trip_Distance, Passenger_Count, Tip_Amt", "Trip_Pickup_DateTime, Trip_Dropoff_DateTime"),
@@ -126,3 +128,52 @@ def test_study_metrics_on_held_out_trips(spark, root):
         cash, card = np.sort(p[truth == 2]), np.sort(p[truth == 1])
         wins = (np.searchsorted(card, cash) + np.searchsorted(card, cash, "right")).sum() / 2
         assert near(row.auc, float(wins / len(cash) / len(card)))
+
+
+def test_tip_models_grow_with_each_file(spark, root, tmp_path):
+    found = {r.through_vintage: r for r in tips.tip_models_incremental(spark, root, output=str(tmp_path / "moments")).collect()}
+    again = {r.through_vintage: r for r in tips.tip_models_incremental(spark, root, output=str(tmp_path / "moments")).collect()}
+    assert found == again
+    rows = np.zeros((0, 3))
+    for year, source in TIPS.items():
+        rows = np.concatenate([rows, numbers(root, 1, *source)[0]])
+        model, row = least_squares(rows[:, :2], rows[:, 2]), found[year]
+        errors = rows[:, 2] - predicted(model, rows[:, :2])
+        assert row.n == len(rows) and near(row.rmse, float(np.sqrt((errors**2).mean())))
+        assert all(map(near, (row.intercept, row.distance_slope, row.passengers_slope), map(float, model)))
+
+
+def test_a_new_file_reads_no_earlier_trips(spark, tmp_path):
+    first, second = ([(float(i % 7), float(i * i % 11), 1.0 + i % 5) for i in range(n, n + 40)] for n in (0, 100))
+    for name, rows in (("a", first), ("b", first), ("b", second)):
+        store_moments(spark.createDataFrame(rows, "x double, z double, y double"), "y", ["x", "z"], str(tmp_path), name)
+    both = np.array(first + second)
+    fits = fit_parts(spark, "y", ["x", "z"], str(tmp_path), ["a", "b"])
+    assert np.allclose(fits[1][0].estimate, least_squares(both[:, :2], both[:, 2])) and fits[1][0].n == 80
+
+
+def huber_loss(line, x, y, k):
+    r = np.abs(y - line[0] - line[1] * x)
+    return np.where(r <= k, r * r / 2, k * r - k * k / 2).sum()
+
+
+def test_robust_lines_minimise_the_loss(spark, root):
+    found = {(r.fleet, r.model): r for r in study.robust_trip_fits(spark, root).collect()}
+    columns = "passenger_count, trip_distance, total_amount, payment_type, fare_amount, tip_amount"
+    for fleet, prefix in (("green", "lpep"), ("yellow", "tpep")):
+        rows, _ = numbers(root, 1, f"{fleet}_trips", "true", columns, f"{prefix}_pickup_datetime, {prefix}_dropoff_datetime")
+        for model, column in (("distance", 1), ("total", 2)):
+            row, x, y = found[fleet, model], rows[:, 0], rows[:, column]
+            assert row.n == len(rows) and near(row.scale, float(1.4826 * np.median(np.abs(y - np.median(y)))))
+            best, k = huber_loss((row.intercept, row.slope), x, y, 1.345 * row.scale), 1.345 * row.scale
+            pull = np.clip(y - row.intercept - row.slope * x, -k, k)
+            assert abs(pull.sum()) < 1e-6 * k * len(y) and abs((pull * x).sum()) < 1e-6 * k * len(y)
+            assert all(best <= huber_loss((row.intercept + a, row.slope + b), x, y, k) for a in (-0.01, 0, 0.01) for b in (-0.01, 0, 0.01))
+
+
+def test_absurd_rows_barely_move_a_robust_line(spark):
+    rows = [("a", float(i % 5), 2.0 + 3 * (i % 5) + (i % 3 - 1) * 0.1) for i in range(300)] + [("a", 4.0, 1e6)] * 3
+    rows += [("flat", 1.0, float(i)) for i in range(9)] + [("still", float(i), 5.0) for i in range(9)]
+    fits = fit_robust(spark.createDataFrame(rows, "g string, x double, y double"), ["g"], "x", "y")
+    assert np.allclose(fits[("a",)][2:], (2, 3), atol=0.1)
+    assert fits[("flat",)][2:] == (None, None) and fits[("still",)][1:] == (0.0, None, None)

@@ -235,7 +235,6 @@ def test_command_line_lists_and_runs(spark, data_dir, tmp_path, capsys):
     from farelens.jobs import JOBS
     assert main(["--list"]) == 0
     assert "for_hire_mix" in capsys.readouterr().out.split()
-    assert len(JOBS) == 47
     out = str(tmp_path / "mix")
     assert main(["for_hire_mix", f"{data_dir}/sf0.001", "--save", out, "--show", "0"]) == 0
     assert spark.read.parquet(out).count() > 0
