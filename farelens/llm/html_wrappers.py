@@ -13,7 +13,7 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>",
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)(?:>|[\"'][^>]*(?:>|\Z)|\Z)|<[/!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -46,6 +46,8 @@ ARTICLE_NAMES = set("article articlebody main post entry story".split())
 CONTAINERS = set("body center div section td".split())
 MOST = 0.9
 TEXT = "#text"
+#: Elements within each other; deeper ones are read as part of the last, as browsers do.
+MAX_DEPTH = 150
 #: Tasks that share a host's pages, and that merge its wrappers before they meet in a last one.
 SPREAD = 32
 
@@ -61,6 +63,9 @@ def parse(page: str) -> Node:
         if found.start() > at:
             open_nodes[-1][1].append([TEXT, html.unescape(page[at : found.start()])])
         at = found.end()
+        if page[at - 1] != ">" and not found[1] and not page.startswith("<!--", found.start()):
+            open_nodes[-1][1].append([TEXT, html.unescape(found[0])])  # a tag that never ends is text
+            continue
         name = found[3]
         if not name:
             continue
@@ -84,7 +89,7 @@ def parse(page: str) -> Node:
         names = sorted({part for groups in _NAMED.findall(found[4]) for part in _PART.findall("".join(groups).lower())}) if found[4] else []
         node: Node = [" ".join([name, *names]), []]
         open_nodes[-1][1].append(node)
-        if name not in VOID and not found[4].endswith("/"):
+        if name not in VOID and not found[4].endswith("/") and len(open_nodes) < MAX_DEPTH:
             open_nodes.append(node)
     if at < len(page):
         open_nodes[-1][1].append([TEXT, html.unescape(page[at:])])
@@ -163,11 +168,43 @@ def _is_aside(label: str) -> bool:
     return name in ASIDES or not ASIDE_NAMES.isdisjoint(names)
 
 
+def _holds_article(root, parts: Callable[[object], tuple[str, list, int]]) -> set[int]:
+    """Elements that are no asides whatever their names: those around the longest article or, without one, around the page's own text.
+
+    ``parts`` gives an element's label and children, and how much own text a text holds.
+    What other pages of the host share is nobody's own.
+    """
+    sizes: dict[int, int] = {}
+    longest: tuple[int, list[int]] = (0, [])
+
+    def weigh(node, above: list[int]) -> int:
+        nonlocal longest
+        label, children, size = parts(node)
+        if label == TEXT:
+            return size
+        path = [*above, id(node)]
+        sizes[id(node)] = size = sum(weigh(child, path) for child in children)
+        name, *names = label.split(" ")
+        if name in ("article", "main") and size > longest[0] and (ASIDE_NAMES.isdisjoint(names) or not ARTICLE_NAMES.isdisjoint(names)):
+            longest = size, path
+        return size
+
+    total = weigh(root, [])
+    return set(longest[1]) or {node for node, size in sizes.items() if size >= MOST * total > 0}
+
+
+def _wrapper_parts(item: dict) -> tuple[str, list, int]:
+    """Texts that differ between pages, or that only one page has, are the pages' own."""
+    return item["l"], item.get("c", []), item["n"] if item.get("t") is None or item.get("p") is not None else 0
+
+
 def article_labels(wrapper: dict) -> list[list[str]]:
     """Labels of the elements marked as the article, for each kind of mark that the host's pages have, the surest first."""
 
+    kept = _holds_article(wrapper, _wrapper_parts)
+
     def seek(item: dict, wanted) -> Iterator[str]:
-        if item["l"] == TEXT or _is_aside(item["l"]):
+        if item["l"] == TEXT or (_is_aside(item["l"]) and id(item) not in kept):
             return
         if item["n"] and wanted(item["l"].split(" ")):
             yield item["l"]
@@ -179,14 +216,25 @@ def article_labels(wrapper: dict) -> list[list[str]]:
     return [found for wanted in kinds if (found := list(dict.fromkeys(seek(wrapper, wanted))))]
 
 
-def constant_texts(wrapper: dict) -> list[str]:
-    """Texts that stand outside asides as part of the template: alike wherever their place is filled, on two different pages or more."""
-    if wrapper["l"] == TEXT:
-        return [wrapper["t"]] if wrapper["t"] and wrapper["p"] is None and not wrapper.get("o") else []
-    return [] if _is_aside(wrapper["l"]) or wrapper.get("r") else [t for item in wrapper["c"] for t in constant_texts(item)]
+def constant_texts(wrapper: dict, everywhere: bool = False) -> list[str]:
+    """Texts that are part of the template: alike wherever their place is filled, on two different pages or more.
 
+    Those within asides count only if they are wanted from ``everywhere``.
+    """
+    kept = _holds_article(wrapper, _wrapper_parts)
+
+    def seek(item: dict) -> Iterator[str]:
+        if item["l"] == TEXT:
+            if item["t"] and item["p"] is None and not item.get("o"):
+                yield item["t"]
+        elif everywhere or (not item.get("r") and (id(item) in kept or not _is_aside(item["l"]))):
+            for child in item["c"]:
+                yield from seek(child)
 
-def _main_element(page: Node, template: set[str]) -> Node:
+    return list(seek(wrapper))
+
+
+def _main_element(page: Node, template: set[str], kept: set[int]) -> Node:
     """The innermost element that keeps most of the page's text and its headings, apart from asides and the template's own texts."""
     weights: dict[int, float] = {}
 
@@ -195,7 +243,7 @@ def _main_element(page: Node, template: set[str]) -> Node:
         if label == TEXT:
             text = " ".join(content.split())
             weights[id(node)] = 0 if text in template else len(text)
-        elif _is_aside(label) or label.split(" ", 1)[0] == "header":
+        elif (_is_aside(label) and id(node) not in kept) or label.split(" ", 1)[0] == "header":
             weights[id(node)] = 0
         else:
             # A heading outweighs all other text, so that no choice leaves it out.
@@ -210,12 +258,13 @@ def _main_element(page: Node, template: set[str]) -> Node:
     return chosen
 
 
-def main_text(page: str | None, articles: list[list[str]], constants: list[str]) -> str:
+def main_text(page: str | None, articles: list[list[str]], constants: list[str], shared: list[str]) -> str:
     """The blocks of the article joined by line feeds, white space within them as one space.
 
     The surest kind of mark under which the page has text tells the article. On a
     page without one it is the element that keeps most of the text, but for the
-    template's own texts.
+    template's own texts (``constants``). An element with most of what the host's
+    pages don't have in common (``shared``) is never taken for an aside.
     """
     if not page:
         return ""
@@ -227,7 +276,7 @@ def main_text(page: str | None, articles: list[list[str]], constants: list[str])
                 blocks[-1].append(content)
             return
         name = label.split(" ", 1)[0]
-        if _is_aside(label) or (name == "header" and not (inside and labels)):
+        if (_is_aside(label) and id(node) not in kept) or (name == "header" and not (inside and labels)):
             return
         if name in ("br", "td", "th"):
             blocks[-1].append(" ")
@@ -244,9 +293,15 @@ def main_text(page: str | None, articles: list[list[str]], constants: list[str])
         read(node, labels, not labels, template, blocks)
         return "\n".join(text for text in (" ".join("".join(b).split()) for b in blocks) if text)
 
-    tree, template = parse(page), set(constants)
+    tree, template, common = parse(page), set(constants), set(shared)
+
+    def parts(node: Node) -> tuple[str, list, int]:
+        text = " ".join(node[1].split()) if node[0] == TEXT else ""
+        return node[0], node[1], 0 if text in common else len(text)
+
+    kept = _holds_article(tree, parts)
     marked = next(filter(None, (text_of(tree, labels, set()) for labels in articles)), "")
-    return marked or text_of(_main_element(tree, template), [], template)
+    return marked or text_of(_main_element(tree, template, kept), [], template)
 
 
 def host_of(url: Column) -> Column:
@@ -292,18 +347,19 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wrappers = [json.loads(w) for w in batch.column("wrapper").to_pylist()]
-            parts = [pa.array(map(article_labels, wrappers), pa.list_(pa.list_(pa.string()))), pa.array(map(constant_texts, wrappers), pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), *parts], names=["host", "articles", "constants"])
+            parts = [pa.array(map(article_labels, wrappers), pa.list_(pa.list_(pa.string()))), *[pa.array([constant_texts(w, everywhere) for w in wrappers], pa.list_(pa.string())) for everywhere in (False, True)]]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *parts], names=["host", "articles", "constants", "shared"])
 
-    rules = infer_wrappers(rows).mapInArrow(judge, "host string, articles array<array<string>>, constants array<string>")
+    rules = infer_wrappers(rows).mapInArrow(judge, "host string, articles array<array<string>>, constants array<string>, shared array<string>")
     # A host's pages are dealt to SPREAD tasks, each of which gets the host's rules.
     rules = rules.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("html"), F.lit(SPREAD)).cast("int"))
-    joined = rows.join(rules, ["host", "part"], "left").select("row", "html", "articles", "constants")
+    joined = rows.join(rules, ["host", "part"], "left").select("row", "html", "articles", "constants", "shared")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), a or [], c or []) for h, a, c in zip(batch.column("html"), batch.column("articles").to_pylist(), batch.column("constants").to_pylist())]
+            rules = zip(*[batch.column(c).to_pylist() for c in ("articles", "constants", "shared")])
+            texts = [main_text(page.as_py(), *[r or [] for r in found]) for page, found in zip(batch.column("html"), rules)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     result = joined.mapInArrow(read, joined.select("row").schema.add("text", "string"))

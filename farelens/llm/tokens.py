@@ -14,6 +14,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from farelens.llm.textblocks import LOWER_ASCII, hash_spans, text_bytes
@@ -48,7 +49,7 @@ class TextEncoder:
         if "Lowercase" not in rules or "Removed" not in rules or parts["model"].get("end_of_word_suffix") is None:
             raise ValueError("the tokenizer must lower-case texts, drop white space and mark word ends")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token["content"] for token in parts["added_tokens"]]
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self._forget()
@@ -101,4 +102,16 @@ class TextEncoder:
         sizes = self.starts[pieces + 1] - self.starts[pieces]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         spots = np.arange(offsets[-1]) + np.repeat(self.starts[pieces] - offsets[:-1], sizes)
-        return self.ids[spots], offsets[np.searchsorted(begin, bounds)]
+        return self._with_special(texts, self.ids[spots], offsets[np.searchsorted(begin, bounds)])
+
+    def _with_special(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode texts that hold a special token's string afresh, as such a string is one token wherever it stands."""
+        marked = np.zeros(len(texts), bool)
+        for content in self.special:
+            marked |= pc.fill_null(pc.match_substring(texts, content), False).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return ids, bounds
+        own = np.split(ids, bounds[1:-1])
+        for i in np.flatnonzero(marked):
+            own[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(own), np.concatenate([[0], np.cumsum([len(o) for o in own])])

@@ -6,6 +6,7 @@ All texts, pages and insults here are made up for the tests.
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -141,9 +142,8 @@ def test_mix_meets_targets_and_reruns_agree(spark):
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rng = random.Random(9)
-    texts = ODD_TEXTS + ["it's 'tis 90's a,'s", "ΣΑΣ ς İ ǅ", "éa,́", "<|endoftext|> b", "a\x00b\x1cc"] + [babble(rng, rng.randint(1, 3000)) for _ in range(30)]
+    texts = ODD_TEXTS + ["it's 'tis 90's a,'s", "ΣΑΣ ς İ ǅ", "éa,́", "<|endoftext|> b", "x<|endoftext|>y <|ENDOFTEXT|>", "", "c", "a\x00b\x1cc"] + [babble(rng, rng.randint(1, 3000)) for _ in range(30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.pack_documents(docs, path).collect()
     documents, sequences = {}, {}
@@ -196,6 +196,36 @@ def test_page_text_of_mixed_templates(spark):
         assert {"In an article", "In main", "In an entry"} < texts and any("Plain\nWithout a mark" in t for t in texts)
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><nav>Menu</nav><article><p>{}</article><div class=sidebar>Links</div>",
+    "<body><form action=x><div class=menu>Menu</div><h1>{}</h1></form>",
+    "<body><div class='content social'><p>{}</div><div class=footer>Links</div>",
+    "<body><article class='post has-comments'><p>{}</article><div id=comments><article class=comment>Nice work, and a long remark on it</article></div>",
+    "<body><div class='with-sidebar'><main>{}</main></div><div class=related><article class=card>Next</article></div><ol class=comments><li>A very long remark</ol>",
+], ids=["body", "form", "social", "comments", "related"])
+def test_an_article_is_kept_whatever_its_surroundings_are_called(spark, page):
+    story = "A story of {} words in a row"
+    pages = [(i, f"http://host{i // 2}.org", page.format(story.format(i))) for i in range(4)]
+    found = html_wrappers.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: story.format(i) for i, *_ in pages}
+
+
+def test_other_pages_of_a_host_tell_what_surrounds_a_text(spark):
+    page = "<div><b>Our daily bread</b><p>{}</p><i>All the rest</i></div>"
+    pages = [(1, "http://two.org/1", page.format("First story")), (2, "http://two.org/2", page.format("Second story")), (3, "http://one.org", page.format("First story"))]
+    found = html_wrappers.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {1: "First story", 2: "Second story", 3: "Our daily bread\nFirst story\nAll the rest"}
+
+
+@pytest.mark.parametrize("page", ["<b>" * 10_000 + "deep", "<div>" * 10_000 + "deep", "<a title=\"x " * 100_000 + "><p>deep", "<a title='x" * 100_001, "<! " * 100_000, "x <y and z"])
+def test_broken_pages_take_seconds(page):
+    started = time.monotonic()
+    tree = html_wrappers.parse(page)
+    html_wrappers.article_labels(html_wrappers.merge(*[html_wrappers.as_wrapper(tree, i) for i in range(2)]))
+    text = html_wrappers.main_text(page, [], [], [])
+    assert time.monotonic() - started < 5 and (not page.endswith("deep") or text == "deep") and (page[0] != "x" or text == page)
+
+
 def test_page_text_of_hosts_with_one_page(spark):
     page, story = "<h1>Title</h1><p>One paragraph</p>", "word " * 60
     framed = f"<div><b>Monday</b></div><table><tr><td><div><p>{story}<p>{story}</div></table>"
