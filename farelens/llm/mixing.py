@@ -21,6 +21,8 @@ MAX_EPOCHS = 3
 ROWS_PER_BUCKET = 1000
 #: Quality of a text without a plain word, when one of plain words only has 1.
 LEAST_QUALITY = 0.1
+#: Steps of quality that tell how keys are spread.
+QUALITY_STEPS = 20
 
 WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?+(?![^\x20\x09-\x0D])"
@@ -62,10 +64,14 @@ def mix_sources(rows: DataFrame, key: str = "doc_id", text: str = "text", source
     drawn = rows.select(F.col(key).alias("key"), F.col(source).alias("source"), F.xxhash64(text).alias("text_hash"), size.alias("size"), plain.alias("plain"))
     quality = F.greatest(F.lit(LEAST_QUALITY), F.col("plain") / F.greatest("size", F.lit(1)))
     chance = (F.pmod(F.xxhash64("key", "text_hash", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = drawn.select("key", "source", "text_hash", "size", (-F.log(chance) / quality).alias("turn")).checkpoint()
+    step = F.round(quality * QUALITY_STEPS).alias("step")
+    drawn = drawn.select("key", "source", "text_hash", "size", step, (-F.log(chance) / quality).alias("turn")).checkpoint()
 
-    buckets = drawn.count() // ROWS_PER_BUCKET + 1
-    drawn = drawn.withColumn("bucket", F.floor(buckets * (1 - F.exp(-F.col("turn")))))
+    # The share of all documents that come later follows from how many have each quality, so buckets are alike in size.
+    steps = {r["step"]: r["count"] for r in drawn.groupBy("step").count().collect()}
+    total = sum(steps.values())
+    later = sum((n / total * F.exp(F.col("turn") * (-step / QUALITY_STEPS)) for step, n in steps.items()), F.lit(0.0))
+    drawn = drawn.withColumn("bucket", F.floor((total // ROWS_PER_BUCKET + 1) * (1 - later)))
     held = drawn.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")).checkpoint()
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("bucket_size")
     targets = source_targets(held.groupBy("source").agg(F.sum("bucket_size").alias("source_size")))
