@@ -31,6 +31,20 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd):
             assert 0.5 * docs.count() < kept.count() <= docs.count()
 
 
+def test_pipeline_keeps_documents_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(["a text", "été", None, "", "12 !"])], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [0, 1]
+
+
+def test_pipeline_drops_texts_of_uncertain_language(spark, monkeypatch):
+    tongues = {"aa": "ka lo mi ru", "bb": "sch ung eit ver", "cc": "eau oir que tion"}
+    docs = [(i, " ".join([words] * (5 + i % 9)), lang) for i, (lang, words) in enumerate(list(tongues.items()) * 100)]
+    docs = spark.createDataFrame(docs + [(1000, " ".join(tongues.values()), None)], "doc_id long, text string, lang string")
+    for least, left in ((0.5, set(range(300))), (1.1, set())):
+        monkeypatch.setattr(corpus_pipeline, "LANGUAGE_FROM", least)
+        assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} - {1000} == left
+
+
 def test_pipeline_on_empty_tables(spark, empty):
     assert corpus_pipeline.run(spark, empty).count() == 0
 
