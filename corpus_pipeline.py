@@ -23,6 +23,8 @@ from farelens.sources.tables import read_table
 
 #: Least percentage of all shingles that two documents share if only one of them is to stay.
 COPIES_FROM = 80
+#: Least probability of a document's language if it is to stay.
+LANGUAGE_FROM = 0.5
 
 
 def _apart(docs: DataFrame) -> DataFrame:
@@ -36,13 +38,19 @@ def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no recognisable language: null texts and those without a letter."""
+    """Drop null texts, those without a letter, and those that no language fits better than all others together.
+
+    Where no document tells its language, every text with a letter stays.
+    """
     model = fit_language(docs.where(may_learn()))
-    return _restored(predict_language(_apart(docs), model).where(F.col("lang_pred") != UNDETERMINED), docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(_apart(docs), model)
+    return _restored(found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LANGUAGE_FROM)), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that score as toxic."""
+    """Drop documents that score as toxic. Null and empty texts are scored like others without a known expression."""
     labelled = labelled_texts(docs, read_table(spark, root, "labels"), "toxic", MAX_TRAINING_TEXTS)
     model = fit_toxicity(labelled.select("text", (F.col("label") == 1).alias("toxic")))
     return _restored(score_toxicity(_apart(docs), model).where(F.col("score") < TOXIC_FROM), docs.columns)
@@ -64,7 +72,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their shares; each is taken whole."""
+    """Repeat or leave out documents so that sources reach their shares; each is taken whole. Texts without a word are left out."""
     copies = mix_sources(docs).where("copies > 0").groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
     return _marked(docs, copies).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
