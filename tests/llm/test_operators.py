@@ -13,6 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelens.llm import cross_entropy, html_wrappers, language, mixing, near_text, near_vectors, packing, repetition, toxicity, warc
@@ -287,35 +288,43 @@ def test_losses_tell_target_texts(spark):
     scores = {r.doc_id: r.score for r in cross_entropy.score_cross_entropy(corpus.where("doc_id >= 200"), model).collect()}
     assert max(s for i, s in scores.items() if i % 2) < min(s for i, s in scores.items() if not i % 2)
     odd = cross_entropy.score_cross_entropy(table(spark, ODD_TEXTS), model).collect()
-    assert all((r.score is None) == (not WORD.search(r.text or "")) for r in odd)
+    assert all((r.score is None) == (not r.text) for r in odd)
 
 
-def test_losses_count_every_word_pair(spark):
+@pytest.mark.parametrize("most", [1 << 22, 0], ids=["sent", "joined"])
+def test_losses_count_every_run_of_bytes(spark, monkeypatch, most):
+    monkeypatch.setattr(cross_entropy, "MAX_SENT", most)
     rng = random.Random(13)
-    texts = ODD_TEXTS + [babble(rng, rng.randint(1, 900)) for _ in range(150)] + [" ".join(f"w{rng.randrange(40_000)}" for _ in range(3000)) for _ in range(20)]
-    corpus = table(spark, texts)
-    mine = lambda i: i % 3 == 0
+    texts = ODD_TEXTS + [babble(rng, rng.randint(1, 90)) for _ in range(150)] + ["".join(map(chr, rng.choices(range(32, 900), k=400))) for _ in range(20)]
+    corpus = table(spark, texts).withColumn("Score", F.lit("old")).drop("score")
     scored = {}
     for counted in (False, True):
         model = cross_entropy.fit_cross_entropy(corpus, corpus.where("doc_id % 3 = 0 and doc_id != 6"))
         scored[counted] = cross_entropy.score_cross_entropy(corpus, model, counted=counted).collect()
-    tokens = [WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
-    pairs = [list(zip([None, *words], words)) for words in tokens]
-    target = [p for i, p in enumerate(pairs) if mine(i) and i != 6]
-    size, lengths = len({w for words in tokens for w in words}) + 1, [sum(map(len, c)) for c in (target, pairs)]
+    runs = []
+    for text in texts:
+        raw = b"\0" * 5 + re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode()
+        runs.append([raw[i : i + 6] for i in range(len(raw) - 5)])
+    corpora = [[r for i, own in enumerate(runs) if i % 3 == 0 and i != 6 for r in own], [r for own in runs for r in own]]
     expected = []
-    for corpus_pairs, length in zip((target, pairs), lengths):
-        joint = Counter(p for own in corpus_pairs for p in own)
-        single, context = Counter(), Counter()
-        for (before, word), n in joint.items():
-            single[word] += n
-            context[before] += n
-        match = lengths[0] / length
-        chance = lambda p: (joint[p] * match + 20 * (single[p[1]] * match + 0.5) / (lengths[0] + 0.5 * size)) / (context[p[0]] * match + 20)
-        expected.append([-np.mean([np.log(chance(p)) for p in own]) if own else None for own in pairs])
+    for corpus_runs in corpora:
+        match, joint, context = len(corpora[0]) / len(corpus_runs), Counter(), Counter()
+        for run, n in Counter(corpus_runs).items():
+            for order in (1, 2, 4, 6):
+                joint[run[-order:]] += n
+                context[order, run[-order:-1]] += n
+
+        def chance(run, orders=(6, 4, 2, 1)):
+            if not orders:
+                return 1 / 256
+            own, before = joint[run[-orders[0] :]], context[orders[0], run[-orders[0] : -1]]
+            return (own * match + 20 * chance(run, orders[1:])) / (before * match + 20)
+
+        known = {run: np.log(chance(run)) for run in set(corpora[1])}
+        expected.append([-np.mean([known[r] for r in own]) if own else None for own in runs])
     for found in scored.values():
         assert len(found) == len(texts)
         by_key = {r.doc_id: r for r in found}
         for i in set(range(len(texts))) - {4, 7}:
-            assert by_key[i].n_tokens == len(tokens[i])
-            assert [by_key[i].target_loss, by_key[i].background_loss] == ([pytest.approx(side[i], rel=1e-5) for side in expected] if tokens[i] else [None, None])
+            assert by_key[i].n_tokens == len(runs[i])
+            assert [by_key[i].target_loss, by_key[i].background_loss] == ([pytest.approx(side[i], rel=1e-5) for side in expected] if runs[i] else [None, None])
