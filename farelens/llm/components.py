@@ -36,3 +36,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def joined_components(found: DataFrame, more: DataFrame) -> DataFrame:
+    """``found`` components after further links (``a``, ``b``), which only the components that they join are gone through for."""
+    held = found.select(F.col("node").alias("a"), F.col("component").alias("own"))
+    ends = more.join(held, "a", "left").select(F.coalesce("own", "a").alias("own_a"), "b")
+    ends = ends.join(held.withColumnRenamed("a", "b"), "b", "left").select(F.col("own_a").alias("a"), F.coalesce("own", "b").alias("b"))
+    joined = connected_components(ends).toDF("component", "lowest").checkpoint()
+    moved = found.join(joined, "component", "left").select("node", F.coalesce("lowest", "component").alias("component"))
+    # What was linked with nothing before is a component of its own name.
+    return moved.union(joined.join(found, joined["component"] == found["node"], "left_anti")).checkpoint()

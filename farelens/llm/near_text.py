@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.components import connected_components
+from farelens.llm.components import connected_components, joined_components
 from farelens.llm.textblocks import LOWER_ASCII, mix, split_words, text_blocks, window_hashes
 from farelens.session import shared_dir
 
@@ -222,8 +222,11 @@ def near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text", mi
     classes = classes.checkpoint()
 
     band = F.expr(f"transform(sequence(0, {bands - 1}), i -> xxhash64(i, substring(registers, i * {2 * ROWS} + 1, {2 * ROWS})))")
-    members = classes.select("set", F.explode(band).alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = classes.select("set", F.explode(band).alias("band")).repartition("band")
+    # Near copies share most of their buckets; of those with the same members one is enough.
+    names = [F.bit_xor(F.xxhash64(F.lit(i), "set")).alias(f"name{i}") for i in range(2)]
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"), *names).where("size > 1")
+    sizes = sizes.groupBy("size", "name0", "name1").agg(F.min("band").alias("band")).select("band", "size")
     members = members.join(sizes, "band").checkpoint()
     # The class that meets most others leads its buckets.
     popular = members.groupBy("set").agg(F.sum("size").alias("met"))
@@ -254,8 +257,7 @@ def near_duplicates(rows: DataFrame, key: str = "doc_id", text: str = "text", mi
         tried = tried.union(rest)
         more = _confirm(rows, key, text, rest, classes, min_percent).checkpoint()
         if not more.isEmpty():
-            links = links.union(more)
-            found = connected_components(links)
+            found = joined_components(found, more)
 
     grouped = classes.select("set", "lowest").join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", component)
     heads = grouped.groupBy("component").agg(F.min("lowest").alias("head"))
