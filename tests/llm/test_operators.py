@@ -16,8 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farelens.llm import cross_entropy, html_wrappers, language, mixing, near_text, near_vectors, packing, repetition, toxicity, warc
-from farelens.llm.components import connected_components
+from farelens.llm import components, cross_entropy, html_wrappers, language, mixing, near_text, near_vectors, packing, repetition, toxicity, warc
+from farelens.llm.components import connected_components, joined_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", "  \n\t", "a", "x y", "Été!! 12's", "same row", "same row", "long " * 30_000]
@@ -41,12 +41,19 @@ def babble(rng, count, syllables="ka lo mi ru te so vi na".split()):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(count))
 
 
-def test_components_match_brute_force(spark):
+@pytest.mark.parametrize("most", [0, 250_000], ids=["rounds", "one task"])
+def test_components_match_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(components, "MAX_IN_ONE_TASK", most)
     rng = random.Random(3)
     links = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)] + [(i, i + 1) for i in range(100, 140)] + [(None, 3)]
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    table = spark.createDataFrame(links, "a long, b long")
+    joined = joined_components(connected_components(table.where("a % 3 = 0")), table.where("coalesce(a, 0) % 3 != 0"))
     links = [(a, b) for a, b in links if a is not None and a != b]
-    assert found == smallest_reachable({n for link in links for n in link}, links)
+    for result in (connected_components(table), joined):
+        found = [(r.node, r.component) for r in result.collect()]
+        assert len(found) == len(dict(found)) and dict(found) == smallest_reachable({n for link in links for n in link}, links)
+    pairs = table.select(*[F.struct(F.lit(1).alias("hi"), F.col(c).alias("lo")).alias(c) for c in "ab"]).where("a.lo is not null")
+    assert {(r.node.lo, r.component.lo) for r in connected_components(pairs).collect()} == set(found)
 
 
 def test_repetition_counts(spark):
