@@ -6,7 +6,8 @@ import corpus_pipeline
 from farelens.llm import queries
 
 JOBS = [queries.page_texts, queries.document_toxicity, queries.page_archive, queries.document_languages, queries.document_copies,
-        queries.source_mix, queries.vector_copies, queries.document_losses, queries.document_repetition, queries.packed_documents]
+        queries.source_mix, queries.vector_copies, queries.document_losses, queries.document_repetition, queries.packed_documents,
+        queries.document_phrases, queries.infilled_documents, queries.document_pieces]
 
 
 @pytest.fixture(scope="module")
