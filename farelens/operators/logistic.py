@@ -13,6 +13,8 @@ and all groups share the same jobs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 
@@ -123,6 +125,20 @@ def fold_rows(df: DataFrame, group_cols: list[str], features: list[str], label:
             .agg(F.count(F.lit(1)).alias(WEIGHT)))
 
 
+@contextmanager
+def kept_folded(df: DataFrame, group_cols: list[str], features: list[str], label: str) -> Iterator[DataFrame]:
+    """The folded rows of ``df``, cached while the block runs.
+
+    A fit and its in-sample measures can share them, so that the rows
+    themselves are read once. Actions on them must end inside the block.
+    """
+    folded = fold_rows(df, group_cols, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield folded
+    finally:
+        folded.unpersist()
+
+
 def _step_aggregates(features: list[str], label: str) -> list[Column]:
     """Class counts, log-likelihood, gradient and Hessian sums at the
     coefficients held in each row's ``_coef`` array."""
@@ -172,92 +188,94 @@ def fit_logistic(df: DataFrame, group_cols: list[str], label: str, features: lis
     features are collinear, or the classes are separated so the iterations
     diverge. A fit still moving after ``max_iter`` steps raises ConvergenceError.
     """
+    with kept_folded(df, group_cols, features, label) as folded:
+        return fit_folded(folded, group_cols, label, features, max_iter, tol)
+
+
+def fit_folded(folded: DataFrame, group_cols: list[str], label: str, features: list[str],
+               max_iter: int = 100, tol: float = 1e-7) -> LogisticModels:
+    """The fits of ``fit_logistic`` from rows that ``kept_folded`` holds."""
     group_cols = list(group_cols)
     k = len(features) + 1
-    folded = fold_rows(df, group_cols, features, label)
     typed = list(zip(group_cols, [t for _, t in folded.select(*group_cols).dtypes]))
     group_key = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.struct(F.lit(0).alias("_"))
-    folded = folded.withColumn("_gk", group_key).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = folded
+    folded = folded.withColumn("_gk", group_key)
     if not group_cols:
         typed = [("_", "int")]
     models = LogisticModels(group_cols, label, list(features))
     aggs = _step_aggregates(features, label)
     state: dict[tuple, dict] = {}
-    try:
-        for it in range(1, max_iter + 1):
-            if it == 1:
-                coef = F.array(*[F.lit(0.0) for _ in range(k)])
-            elif not state:
-                break
-            else:
-                keyed = {(key if group_cols else (0,)): st for key, st in state.items()}
-                coef = _coefficient_lookup(keyed, typed)
-            rows = folded.withColumn("_coef", coef).groupBy(*group_cols).agg(*aggs).collect()
+    for it in range(1, max_iter + 1):
+        if it == 1:
+            coef = F.array(*[F.lit(0.0) for _ in range(k)])
+        elif not state:
+            break
+        else:
+            keyed = {(key if group_cols else (0,)): st for key, st in state.items()}
+            coef = _coefficient_lookup(keyed, typed)
+        rows = folded.withColumn("_coef", coef).groupBy(*group_cols).agg(*aggs).collect()
+        if it == 1:
+            # size the cached folded rows' partitions to their count; no shuffle
+            total = sum(int(row["folded"]) for row in rows)
+            folded = folded.coalesce(max(1, -(-total // ROWS_PER_PARTITION)))
+        done = []
+        for row in rows:
+            key = key_of(row, group_cols)
             if it == 1:
-                # size the cached folded rows' partitions to their count; no shuffle
-                total = sum(int(row["folded"]) for row in rows)
-                folded = folded.coalesce(max(1, -(-total // ROWS_PER_PARTITION)))
-            done = []
-            for row in rows:
-                key = key_of(row, group_cols)
-                if it == 1:
-                    fit = LogisticFit(int(row["neg"]), int(row["pos"]), None,
-                                      distinct_rows=int(row["folded"]))
-                    models.fits[key] = fit
-                    if fit.n_negative == 0 or fit.n_positive == 0:
-                        continue
-                    state[key] = {"beta": np.zeros(k), "best": None, "best_ll": -np.inf}
-                if key not in state:
-                    continue
-                st = state[key]
-                ll = row["ll"]
-                if ll is None or not np.isfinite(ll):
-                    done.append((key, None, it))
-                    continue
-                if ll > -SEPARATED_LOGLIK * models.fits[key].n:
-                    # every row is fitted with near certainty: the classes are
-                    # separated and the likelihood has no maximum
-                    done.append((key, None, it))
+                fit = LogisticFit(int(row["neg"]), int(row["pos"]), None,
+                                  distinct_rows=int(row["folded"]))
+                models.fits[key] = fit
+                if fit.n_negative == 0 or fit.n_positive == 0:
                     continue
-                if ll < st["best_ll"] - 1e-12 * abs(st["best_ll"]):
-                    # the full step overshot: retreat halfway towards the last good point
-                    st["beta"] = (st["beta"] + st["best"]) / 2.0
-                    if np.max(np.abs(st["beta"] - st["best"])) < tol * (1 + np.max(np.abs(st["best"]))):
-                        done.append((key, st["best"], it))
-                    continue
-                st["best"], st["best_ll"] = st["beta"].copy(), ll
-                grad = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
-                hess = np.zeros((k, k))
-                for i, j in combinations_with_replacement(range(k), 2):
-                    hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
-                try:
-                    size = np.sqrt(np.diag(hess))  # features may differ widely in scale
-                    if not (size > 0).all() or np.linalg.cond(hess / np.outer(size, size)) > 1e14:
-                        raise np.linalg.LinAlgError("singular")
-                    delta = np.linalg.solve(hess, grad)
-                except np.linalg.LinAlgError:
-                    done.append((key, None, it))
-                    continue
-                st["beta"] = st["beta"] + delta
-                st["hess"] = hess
-                st.setdefault("steps", []).append(float(np.max(np.abs(delta))))
-                # Newton converges quadratically: once a step is this small, the
-                # error left after taking it is of the order of its square.
-                if np.max(np.abs(delta)) < tol * (1 + np.max(np.abs(st["beta"]))):
-                    done.append((key, st["beta"], it))
-            for key, beta, it_done in done:
-                fit = models.fits[key]
-                fit.estimate = None if beta is None else [float(b) for b in beta]
-                if beta is not None and "hess" in state[key]:
-                    # Fisher information at the last Newton point, a step of
-                    # under tol from the maximum
-                    fit.std_error = [float(v) for v in np.sqrt(np.diag(np.linalg.inv(state[key]["hess"])))]
-                fit.iterations = it_done
-                fit.steps = state[key].get("steps", [])
-                state.pop(key)
-        if state:
-            raise ConvergenceError(f"no logistic fit of {sorted(map(str, state))} within {max_iter} steps")
-    finally:
-        cached.unpersist()
+                state[key] = {"beta": np.zeros(k), "best": None, "best_ll": -np.inf}
+            if key not in state:
+                continue
+            st = state[key]
+            ll = row["ll"]
+            if ll is None or not np.isfinite(ll):
+                done.append((key, None, it))
+                continue
+            if ll > -SEPARATED_LOGLIK * models.fits[key].n:
+                # every row is fitted with near certainty: the classes are
+                # separated and the likelihood has no maximum
+                done.append((key, None, it))
+                continue
+            if ll < st["best_ll"] - 1e-12 * abs(st["best_ll"]):
+                # the full step overshot: retreat halfway towards the last good point
+                st["beta"] = (st["beta"] + st["best"]) / 2.0
+                if np.max(np.abs(st["beta"] - st["best"])) < tol * (1 + np.max(np.abs(st["best"]))):
+                    done.append((key, st["best"], it))
+                continue
+            st["best"], st["best_ll"] = st["beta"].copy(), ll
+            grad = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
+            hess = np.zeros((k, k))
+            for i, j in combinations_with_replacement(range(k), 2):
+                hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
+            try:
+                size = np.sqrt(np.diag(hess))  # features may differ widely in scale
+                if not (size > 0).all() or np.linalg.cond(hess / np.outer(size, size)) > 1e14:
+                    raise np.linalg.LinAlgError("singular")
+                delta = np.linalg.solve(hess, grad)
+            except np.linalg.LinAlgError:
+                done.append((key, None, it))
+                continue
+            st["beta"] = st["beta"] + delta
+            st["hess"] = hess
+            st.setdefault("steps", []).append(float(np.max(np.abs(delta))))
+            # Newton converges quadratically: once a step is this small, the
+            # error left after taking it is of the order of its square.
+            if np.max(np.abs(delta)) < tol * (1 + np.max(np.abs(st["beta"]))):
+                done.append((key, st["beta"], it))
+        for key, beta, it_done in done:
+            fit = models.fits[key]
+            fit.estimate = None if beta is None else [float(b) for b in beta]
+            if beta is not None and "hess" in state[key]:
+                # Fisher information at the last Newton point, a step of
+                # under tol from the maximum
+                fit.std_error = [float(v) for v in np.sqrt(np.diag(np.linalg.inv(state[key]["hess"])))]
+            fit.iterations = it_done
+            fit.steps = state[key].get("steps", [])
+            state.pop(key)
+    if state:
+        raise ConvergenceError(f"no logistic fit of {sorted(map(str, state))} within {max_iter} steps")
     return models

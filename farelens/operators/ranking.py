@@ -118,18 +118,21 @@ def exact_quantiles(long_values: DataFrame, group_cols: list[str], value_col: st
 
 
 def exact_auc(scored: DataFrame, group_cols: list[str], score_col: str, label_col: str,
-              buckets: int | None = None, max_values: int | None = None) -> DataFrame:
+              buckets: int | None = None, max_values: int | None = None,
+              weight_col: str | None = None) -> DataFrame:
     """Area under the ROC curve per group, exactly, ties counting one half.
 
     ``label_col`` is 1 for positives and 0 for negatives; rows with a null
-    score or label are ignored. Returns group columns, ``n_neg``, ``n_pos``
+    score or label are ignored. A row stands for ``weight_col`` equal ones
+    where that column is named. Returns group columns, ``n_neg``, ``n_pos``
     and ``auc`` (null when a class is empty).
     """
     data = scored.filter(F.col(score_col).isNotNull() & ~F.isnan(F.col(score_col))
                          & F.col(label_col).isin(0, 1))
+    weight = F.col(weight_col) if weight_col else F.lit(1)
     per_score = data.groupBy(*group_cols, score_col).agg(
-        F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col(label_col) == 0, 1).otherwise(0)).cast("bigint").alias("neg"))
+        F.sum(F.when(F.col(label_col) == 1, weight).otherwise(0)).cast("bigint").alias("pos"),
+        F.sum(F.when(F.col(label_col) == 0, weight).otherwise(0)).cast("bigint").alias("neg"))
     ranked = prefix_sums(per_score, group_cols, score_col, ["neg"], buckets, max_values)
     wins = F.col("pos").cast("double") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))
     agg = ranked.groupBy(*group_cols).agg(F.sum("neg").alias("n_neg"), F.sum("pos").alias("n_pos"),

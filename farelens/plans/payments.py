@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.operators.logistic import LogisticModels, fit_logistic
-from farelens.operators.metrics import exact_auc
+from farelens.operators.logistic import WEIGHT, LogisticModels, fit_folded, fit_logistic, kept_folded
 from farelens.plans.exports import export_predictions
-from farelens.plans.study_models import predicted_type
+from farelens.plans.study_models import folded_auc, predicted_type
 from farelens.plans.vintages import green_payment_class_rows
 from farelens.session import job_path
 from farelens.sources.tables import read_table
@@ -34,16 +33,14 @@ def green_payment_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def green_payment_model_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Class balance, in-sample exact AUC and accuracy per vintage."""
-    train = green_payment_class_rows(spark, root)
-    models = fit_logistic(train, ["vintage"], "label", FEATURES)
-    scored = train.withColumn("score", models.probability())
-    largest = max([fit.distinct_rows for fit in models.fits.values()], default=0)
-    auc = exact_auc(scored, ["vintage"], "score", "label", max_values=largest)
-    accuracy = (scored.filter(F.col("score").isNotNull())
-                .groupBy("vintage")
-                .agg(F.avg((predicted_type(F.col("score")) == F.col("payment_type")).cast("double"))
-                     .alias("accuracy")))
+    """Class balance, in-sample exact AUC and accuracy per vintage, from one read of the trips."""
+    with kept_folded(green_payment_class_rows(spark, root), ["vintage"], FEATURES, "label") as folded:
+        models = fit_folded(folded, ["vintage"], "label", FEATURES)
+        auc = folded_auc(folded, models)
+        scored = folded.withColumn("score", models.probability()).filter(F.col("score").isNotNull())
+        right = F.when(predicted_type(F.col("score")) == F.col("label") + 1, F.col(WEIGHT)).otherwise(0)
+        shares = scored.groupBy("vintage").agg((F.sum(right) / F.sum(WEIGHT)).alias("accuracy"))
+        accuracy = spark.createDataFrame(shares.collect(), shares.schema)
     counts = spark.createDataFrame(
         [(key[0], fit.n_negative, fit.n_positive) for key, fit in models.fits.items()],
         "vintage int, n_type1 bigint, n_type2 bigint")

@@ -20,8 +20,8 @@ from farelens.operators.sampling import assign_sides, preview_rows
 from farelens.plans.fleets import every_fleet, fleet_trips
 from farelens.operators.metrics import class_metrics
 from farelens.plans.study_models import (LINEAR_SPECS, PAYMENT_FORMULA, StudyModels,
-                                         evaluation_counts, fit_payment, fit_study_models,
-                                         fit_trimmed_linear, fit_trimmed_linear_with_correlations,
+                                         evaluation_counts, fit_payment, fit_payment_with_auc,
+                                         fit_study_models, fit_trimmed_linear, fit_trimmed_linear_with_correlations,
                                          linear_errors, logistic_counts, payment_auc,
                                          payment_class_metrics, payment_scores, predicted_type)
 from farelens.session import job_path
@@ -116,11 +116,9 @@ def payment_logit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_logit_auc(spark: SparkSession, root: str) -> DataFrame:
     """In-sample exact AUC of the payment classifier over card and cash trips."""
-    df = fleet_trips(spark, root, complete=True)
-    models = fit_payment(df, GROUP)
+    models, auc = fit_payment_with_auc(fleet_trips(spark, root, complete=True), GROUP)
     counts = logistic_counts(spark, models, GROUP_DDL).select("fleet", "n_type1", "n_type2")
-    auc = payment_auc(df, GROUP, models).select("fleet", "auc")
-    return every_fleet(counts.join(auc, "fleet", "left"), zero=("n_type1", "n_type2"))
+    return every_fleet(counts.join(auc.select("fleet", "auc"), "fleet", "left"), zero=("n_type1", "n_type2"))
 
 
 def payment_logit_class_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -189,10 +187,16 @@ def study_report(spark: SparkSession, fit_rows: DataFrame, eval_rows: DataFrame,
     cash rows, class metrics over all rows. Correlations share the linear
     fits' aggregation and both RMSEs share the confusion table's, so the
     report reads the fitting rows twice (moments, folded classifier rows) and
-    the evaluation rows twice (confusion table, AUC ranks).
+    the evaluation rows twice (confusion table, folded rows to rank). Where both
+    are the same DataFrame, one set of folded rows serves the fit and the AUC.
     """
     linear, correlations = fit_trimmed_linear_with_correlations(fit_rows, GROUP, corr_columns=CORR_COLUMNS)
-    models = StudyModels(linear, fit_payment(fit_rows, GROUP))
+    if eval_rows is fit_rows:
+        payment, auc = fit_payment_with_auc(fit_rows, GROUP)
+    else:
+        payment = fit_payment(fit_rows, GROUP)
+        auc = payment_auc(eval_rows, GROUP, payment)
+    models = StudyModels(linear, payment)
     rows = [(fleet, "corr", f"{a}:{b}", corr) for fleet, a, b, corr in correlations]
     for name, m in models.linear.items():
         for key, fit in m.fits.items():
@@ -218,9 +222,8 @@ def study_report(spark: SparkSession, fit_rows: DataFrame, eval_rows: DataFrame,
                                  ("weighted_precision", "weighted_precision"),
                                  ("weighted_recall", "weighted_recall"))]
     parts = [spark.createDataFrame(rows, "fleet string, model string, metric string, value double"),
-             payment_auc(eval_rows, GROUP, models.payment)
-             .select("fleet", F.lit("payment").alias("model"), F.lit("auc").alias("metric"),
-                     F.col("auc").alias("value")),
+             auc.select("fleet", F.lit("payment").alias("model"), F.lit("auc").alias("metric"),
+                        F.col("auc").alias("value")),
              metrics.select("fleet", F.lit("payment").alias("model"), F.inline(F.array(*structs)))]
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farelens.functions.predicates import DISTANCE_MODEL, TOTAL_MODEL, OutlierPreset, payment_classes
 from farelens.operators.grouping import key_of
 from farelens.operators.linear import LinearModels, moment_aggregates, solve_from_moments
-from farelens.operators.logistic import LogisticModels, fit_logistic
+from farelens.operators.logistic import WEIGHT, LogisticModels, fit_folded, fit_logistic, kept_folded
 from farelens.operators.metrics import class_metrics, confusion_table, exact_auc, sum_squares
 
 # name -> (target, feature, outlier preset) of the two linear models
@@ -134,14 +134,23 @@ def payment_scores(df: DataFrame, payment: LogisticModels) -> DataFrame:
 
 
 def payment_auc(df: DataFrame, group_cols: list[str], payment: LogisticModels) -> DataFrame:
-    """Exact AUC of P(type 2) over the card and cash rows of ``df``."""
-    scored = payment_label(df).withColumn("score", payment.probability())
-    return exact_auc(scored, group_cols, "score", "label", max_values=_largest_fit(payment))
+    """Exact AUC of P(type 2) over the card and cash rows of ``df``, computed at once."""
+    with kept_folded(payment_label(df), group_cols, payment.features, "label") as folded:
+        return folded_auc(folded, payment)
 
 
-def _largest_fit(models: LogisticModels) -> int:
-    """A bound on any group's distinct scores: its distinct training rows."""
-    return max([fit.distinct_rows for fit in models.fits.values()], default=0)
+def fit_payment_with_auc(df: DataFrame, group_cols: list[str]) -> tuple[LogisticModels, DataFrame]:
+    """The fits of ``fit_payment`` and their in-sample AUC, from one read of ``df``."""
+    with kept_folded(payment_label(df), group_cols, ["total_amount"], "label") as folded:
+        payment = fit_folded(folded, group_cols, "label", ["total_amount"])
+        return payment, folded_auc(folded, payment)
+
+
+def folded_auc(folded: DataFrame, models: LogisticModels) -> DataFrame:
+    """Exact AUC per group over the rows behind ``folded``: a row per group, computed before they are released."""
+    scored = folded.withColumn("score", models.probability())
+    auc = exact_auc(scored, models.group_cols, "score", models.label, weight_col=WEIGHT)
+    return folded.sparkSession.createDataFrame(auc.collect(), auc.schema)
 
 
 def payment_class_metrics(df: DataFrame, group_cols: list[str], payment: LogisticModels) -> DataFrame:

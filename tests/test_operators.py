@@ -158,6 +158,25 @@ def test_exact_auc_with_ties(spark):
     assert exact_auc(df, [], "s", "label").collect()[0].auc == 0.875
 
 
+def test_payment_auc_from_one_read_equals_the_rows_own(spark):
+    from farelens.plans.study_models import fit_payment, fit_payment_with_auc, payment_auc
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", None]), rnd.choice([1, 2, 3]), float(rnd.randint(0, 12))) for _ in range(300)]
+    rows += [("one class", 1, 4.0), ("one class", 1, 9.0), ("a", None, 3.0), ("a", 2, float("nan"))]
+    df = spark.createDataFrame(rows, "fleet string, payment_type int, total_amount double")
+    models, auc = fit_payment_with_auc(df, ["fleet"])
+    assert {k: f.estimate for k, f in models.fits.items()} == {k: f.estimate for k, f in fit_payment(df, ["fleet"]).fits.items()}
+    got = {r.fleet: r for r in auc.collect()}
+    assert got == {r.fleet: r for r in payment_auc(df, ["fleet"], models).collect()}
+    assert "one class" not in got
+    for fleet in ("a", None):
+        sign = 1 if models.fits[(fleet,)].estimate[1] > 0 else -1
+        card, cash = ([sign * x for f, t, x in rows if f == fleet and t == kind and x == x] for kind in (1, 2))
+        wins = sum((p > n) + 0.5 * (p == n) for p in cash for n in card)
+        assert (got[fleet].n_neg, got[fleet].n_pos) == (len(card), len(cash))
+        assert math.isclose(got[fleet].auc, wins / (len(card) * len(cash)), rel_tol=1e-12)
+
+
 @pytest.mark.parametrize("buckets", [1, 4, 64])
 def test_exact_auc_matches_brute_force(spark, buckets):
     rnd = random.Random(11)
