@@ -1,9 +1,11 @@
 """The corpus jobs on tables with odd rows and on empty ones, and the pipeline's stages."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from farelens.llm import queries
+from farelens.llm.cross_entropy import fit_cross_entropy
 
 JOBS = [queries.page_texts, queries.document_toxicity, queries.page_archive, queries.document_languages, queries.document_copies,
         queries.source_mix, queries.vector_copies, queries.document_losses, queries.document_repetition, queries.packed_documents,
@@ -65,3 +67,26 @@ def test_losses_learn_from_all_good_documents(spark, tmp_path):
     spark.createDataFrame([(i, i % 2, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     found = queries.document_losses(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in found if r.score < 0} == set(range(1, 30, 2))
+
+
+@pytest.mark.parametrize("most, joins", [(1 << 21, 0), (3, 1)], ids=["sent", "joined"])
+def test_good_documents_are_marked_without_moving_texts(spark, monkeypatch, most, joins):
+    monkeypatch.setattr(queries, "MAX_SENT_KEYS", most)
+    docs = spark.createDataFrame([(i % 9 or None, f"text {i}") for i in range(20)], "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in (1, 1, 2, 5, 7, None, 90)], "doc_id long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = queries.marked_texts(docs, good)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == sorted((f"text {i}", i % 9 in (1, 2, 5, 7)) for i in range(20))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == joins
+
+
+def test_a_condition_counts_the_same_runs_as_a_corpus_of_its_own(spark):
+    docs = spark.createDataFrame([(i, f"word {i % 7} Word" if i else None) for i in range(40)], "doc_id long, text string")
+    apart, marked = (fit_cross_entropy(docs, target) for target in (docs.where("doc_id % 3 = 0"), F.col("doc_id") % 3 == 0))
+    assert apart.tokens == marked.tokens
+    assert sorted(map(tuple, apart.counts.collect())) == sorted(map(tuple, marked.counts.collect()))
