@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from farelens.functions.predicates import OutlierPreset, all_present, open_range, payment_classes
 
+#: Tasks that the rows of one file split are dealt out to where whole rows are compared.
+TASKS_PER_SPLIT = 8
+
 
 def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Keep the named columns, in that order."""
@@ -39,3 +42,14 @@ def filter_card_payments(df: DataFrame, column: str, card_code) -> DataFrame:
 def filter_payment_classes(df: DataFrame, column: str = "payment_type") -> DataFrame:
     """Keep card (1) and cash (2) trips."""
     return df.filter(payment_classes(column))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a stored table, in partitions that stay small however large the table is.
+
+    Plain ``distinct`` first gathers all rows of a file split in the memory of one
+    task. Here rows are dealt out first, to several tasks for each split.
+    """
+    # 0.0 equals -0.0 but may be dealt to another task.
+    dealt_by = [F.col(f"`{name}`") for name, kind in rows.dtypes if kind not in ("float", "double")]
+    return rows.repartition(TASKS_PER_SPLIT * max(1, rows.rdd.getNumPartitions()), *dealt_by).distinct()

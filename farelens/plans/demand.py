@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.recode import provider_name
-from farelens.operators.ranking import exact_quantiles, prefix_sums
+from farelens.operators.cleaning import distinct_rows
+from farelens.operators.ranking import exact_quantiles
 from farelens.plans.for_hire import FOR_HIRE_TABLE
 from farelens.sources.layouts import GREEN_CURRENT, TRIP_LAYOUTS, YELLOW_CURRENT
 from farelens.sources.tables import read_table
 
 HOUR, WEEK_HOURS = 3600, 168
-DAY_MICROS = 86_400_000_000
+HOUR_MICROS, DAY_MICROS = 3_600_000_000, 86_400_000_000
 #: Zones that stand for an unknown place.
 UNKNOWN_ZONES = [264, 265]
 FORECAST_WEEK = dt.date(2019, 6, 24)
@@ -62,7 +63,7 @@ def _spans(spark: SparkSession, root: str) -> DataFrame:
     tables.append((FOR_HIRE_TABLE, "for_hire", "pickup_datetime", "dropoff_datetime"))
     parts = []
     for table, fleet, pickup, dropoff in tables:
-        trips = read_table(spark, root, table).where(F.col(dropoff) > F.col(pickup)).distinct()
+        trips = distinct_rows(read_table(spark, root, table).where(F.col(dropoff) > F.col(pickup)))
         parts.append(trips.select(F.lit(fleet).alias("fleet"), F.unix_micros(pickup).alias("begin"), F.unix_micros(dropoff).alias("end")))
     return reduce(DataFrame.unionByName, parts)
 
@@ -71,19 +72,23 @@ def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     """Per fleet and UTC day, the most trips under way at one moment and the first such moment.
 
     The number under way changes by one where a trip begins or ends. Changes are
-    added up per moment first and then summed over time in buckets, so that no fleet
-    or day passes through one task.
+    added up per moment first and then summed over time within each hour, onto what
+    the hours before left, so that no fleet or day passes through one task.
     """
     trips = _spans(spark, root)
-    day = lambda at: F.floor(F.col(at) / DAY_MICROS)
+    day = lambda at: F.floor(at / DAY_MICROS)
     # A trip that runs on past midnight is under way at the beginning of each further day.
-    nights = trips.select("fleet", day("begin").alias("first"), F.floor((F.col("end") - 1) / DAY_MICROS).alias("last")).where("last > first").distinct()
+    nights = trips.select("fleet", day(F.col("begin")).alias("first"), F.floor((F.col("end") - 1) / DAY_MICROS).alias("last")).where("last > first").distinct()
     nights = nights.select("fleet", F.explode(F.transform(F.sequence(F.col("first") + 1, F.col("last")), lambda d: d * DAY_MICROS)).alias("at"), F.lit(0).cast("long").alias("change"))
     turns = F.inline(F.array(*[F.struct(F.col(c).alias("at"), F.lit(by).cast("long").alias("change")) for c, by in (("begin", 1), ("end", -1))]))
     changes = trips.select("fleet", turns).unionByName(nights).groupBy("fleet", "at").agg(F.sum("change").alias("change"))
-    under_way = F.col("change_below") + F.col("change")
-    running = prefix_sums(changes, ["fleet"], "at", ["change"]).select("fleet", "at", under_way.alias("peak")).where("peak > 0")
-    peaks = running.groupBy("fleet", day("at").alias("day")).agg(F.max(F.struct("peak", (-F.col("at")).alias("before"))).alias("top"))
+    changes = changes.withColumn("hour", F.floor(F.col("at") / HOUR_MICROS))
+    under_way = F.sum("change").over(Window.partitionBy("fleet", "hour").orderBy("at"))
+    hours = changes.withColumn("more", under_way).groupBy("fleet", "hour").agg(
+        F.sum("change").alias("change"), F.max(F.struct("more", (-F.col("at")).alias("before"))).alias("top"))
+    earlier = Window.partitionBy("fleet").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("fleet", "top.before", (F.coalesce(F.sum("change").over(earlier), F.lit(0)) + F.col("top.more")).alias("peak")).where("peak > 0")
+    peaks = hours.groupBy("fleet", day(-F.col("before")).alias("day")).agg(F.max(F.struct("peak", "before")).alias("top"))
     return peaks.select("fleet", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "top.peak", F.timestamp_micros(-F.col("top.before")).alias("peak_at"))
 
 
@@ -95,7 +100,7 @@ def shared_ride_potential(spark: SparkSession, root: str, minutes: float = 5) ->
     every second one is saved, so only the runs' lengths matter. Runs are found day by
     day and joined where they go on past midnight, so that no busy route needs one task.
     """
-    rides = read_table(spark, root, FOR_HIRE_TABLE).distinct().select(
+    rides = distinct_rows(read_table(spark, root, FOR_HIRE_TABLE)).select(
         provider_name().alias("provider"), "PULocationID", "DOLocationID", F.unix_micros("pickup_datetime").alias("at"), "SR_Flag")
     totals = rides.groupBy("provider", "PULocationID").agg(F.count(F.lit(1)).alias("rides"), F.count_if(F.col("SR_Flag") == 1).alias("requested"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.predicates import DISTANCE_MODEL, SCATTER, TOTAL_MODEL
 from farelens.functions.recode import provider_name, shared_ride_label
-from farelens.operators.cleaning import drop_incomplete_rows, filter_card_payments, filter_preset
+from farelens.operators.cleaning import TASKS_PER_SPLIT, distinct_rows, drop_incomplete_rows, filter_card_payments, filter_preset
 from farelens.operators.linear import fit_linear
 from farelens.operators.logistic import fit_logistic
 from farelens.operators.metrics import class_metrics, confusion_table, exact_auc, rmse
@@ -270,3 +270,16 @@ def test_logistic_wald_errors_closed_form(spark):
     table = models.coefficients(spark, {"g": "string"}, with_errors=True)
     assert table.columns == ["g", "term", "estimate", "std_error", "z_value", "p_value", "n"]
     assert models.coefficients(spark, {"g": "string"}).columns == ["g", "term", "estimate", "n"]
+
+
+def test_distinct_rows_gives_larger_tables_more_tasks(spark, tmp_path):
+    rows = [(i % 40, None if i % 3 else "a", [0.0, -0.0, float("nan"), None][i % 4]) for i in range(400)]
+    table = spark.createDataFrame(rows, "id int, name string, amount double")
+    tasks = []
+    for files in (4, 40):
+        table.repartition(files).write.parquet(f"{tmp_path}/{files}")
+        stored = spark.read.parquet(f"{tmp_path}/{files}")
+        found = distinct_rows(stored)
+        assert sorted(map(str, found.collect())) == sorted(map(str, stored.distinct().collect()))
+        tasks.append(found.rdd.getNumPartitions() / stored.rdd.getNumPartitions())
+    assert tasks == [TASKS_PER_SPLIT] * 2
