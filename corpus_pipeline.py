@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Where no document tells its language, every text with a letter stays.
     """
     model = fit_language(docs.where(may_learn()))
+    pa.default_memory_pool().release_unused()  # the driver goes on to the next stages
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predict_language(_apart(docs), model)
@@ -53,6 +55,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that score as toxic. Null and empty texts are scored like others without a known expression."""
     labelled = labelled_texts(docs, read_table(spark, root, "labels"), "toxic", MAX_TRAINING_TEXTS)
     model = fit_toxicity(labelled.select("text", (F.col("label") == 1).alias("toxic")))
+    pa.default_memory_pool().release_unused()
     return _restored(score_toxicity(_apart(docs), model).where(F.col("score") < TOXIC_FROM), docs.columns)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 from farelens.llm.textblocks import LOWER_ASCII, hash_spans, text_bytes
 
 #: Distinct pieces remembered by a Python worker before it starts afresh.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 400_000
 
 # Classes of bytes: 0 white space, 1 ASCII letter, 2 digit, 3 ASCII punctuation,
 # 4 everything whose neighbours matter (apostrophes, control and other characters).
@@ -55,26 +57,25 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.starts = np.zeros(1 << 14, np.int64)  # one entry more than pieces
+        """Known pieces: their hashes in order, each one's number, and by number where its ids start.
+
+        Plain arrays hold them in a fraction of the memory that a dictionary takes.
+        """
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_piece(self, piece: str) -> list[int]:
         if piece.isalpha() and piece.islower() and unicodedata.is_normalized("NFC", piece):
             return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
-    def _remember(self, key: int, piece: str) -> int:
-        ids, number = self._encode_piece(piece), len(self.known)
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), np.uint32)])
-        if number + 2 > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[self.used : self.used + len(ids)] = ids
-        self.used += len(ids)
-        self.starts[number + 1] = self.used
-        self.known[key] = number
-        return number
+    def _remember(self, keys: np.ndarray, pieces: Iterator[str]) -> None:
+        found = [self._encode_piece(piece) for piece in pieces]
+        spots = np.searchsorted(self.keys, keys)
+        self.numbers = np.insert(self.numbers, spots, len(self.keys) + np.arange(len(keys)))
+        self.keys = np.insert(self.keys, spots, keys)
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum([len(ids) for ids in found], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start (one more entry ends the last)."""
@@ -90,15 +91,14 @@ class TextEncoder:
         stop = np.append(np.flatnonzero(stops), len(data))
         end = stop[np.searchsorted(stop, begin, "right")]
         keys, place, index = np.unique(hash_spans(data, begin, end), return_index=True, return_inverse=True)
-        if len(self.known) + len(keys) > MAX_REMEMBERED:
+        if len(self.keys) + len(keys) > MAX_REMEMBERED:
             self._forget()
-        raw, numbers = data.tobytes(), np.zeros(len(keys), np.int64)
-        for i, key in enumerate(keys.tolist()):
-            number = self.known.get(key)
-            if number is None:
-                number = self._remember(key, raw[begin[place[i]] : end[place[i]]].decode("utf-8", "replace"))
-            numbers[i] = number
-        pieces = numbers[index]
+        spots = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        new = np.flatnonzero(self.keys[spots] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            raw = data.tobytes()
+            self._remember(keys[new], (raw[begin[i] : end[i]].decode("utf-8", "replace") for i in place[new]))
+        pieces = self.numbers[np.searchsorted(self.keys, keys)][index]
         sizes = self.starts[pieces + 1] - self.starts[pieces]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         spots = np.arange(offsets[-1]) + np.repeat(self.starts[pieces] - offsets[:-1], sizes)

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farelens.llm import components, cross_entropy, html_wrappers, language, mixing, near_text, near_vectors, packing, repetition, toxicity, warc
+from farelens.llm import components, cross_entropy, html_wrappers, language, mixing, near_text, near_vectors, packing, repetition, tokens, toxicity, warc
 from farelens.llm.components import connected_components, joined_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -165,6 +166,33 @@ def test_packing_round_trip(spark):
     assert all(n & (n - 1) == 0 and n <= 2048 for n in sequences.values())
 
 
+def test_remembered_words_take_little_memory(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = tokens.TextEncoder(file.read())
+    rng = random.Random(12)
+    words = sorted({"".join(rng.choices("aeiklmnorstu", k=9)) for _ in range(40_000)})
+    texts = pa.array([" ".join(words[i::8]) for i in range(8)])
+    encoder.encode(texts[:0])
+    tracemalloc.start()
+    try:
+        ids, bounds = encoder.encode(texts)
+        expected = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        del ids, bounds
+        lists = tracemalloc.get_traced_memory()[0]
+        encoder._forget()
+        held = lists - tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 80 * len(words)
+    plain = Tokenizer.from_file(path)
+    assert expected == [plain.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+    # Starting afresh changes no ids.
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED", 6_000)
+    for text, known in zip(texts, expected):
+        assert encoder.encode(pa.array([text.as_py()]))[0].tolist() == known
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 80
     rows = [(1, "http://a/1", big), (3, "http://a/3", big), (3, "http://a/3", big), (2, None, big), (None, "u\r\nX: y", big), (5, "v", "small"), (6, "v", "small"), (7, "n", None), (8, "e", "")]
